@@ -25,6 +25,20 @@ def prepare(spark: SparkSession) -> SparkSession:
     return spark
 
 
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def prepare_streaming(spark: SparkSession) -> SparkSession:
+    """Streaming defaults: state kept in RocksDB (on local disk, spilling
+    instead of filling the heap) unless the session chose a provider."""
+    prepare(spark)
+    key = "spark.sql.streaming.stateStore.providerClass"
+    current = spark.conf.get(key, None)
+    if not current or current.endswith("HDFSBackedStateStoreProvider"):
+        spark.conf.set(key, ROCKSDB_PROVIDER)
+    return spark
+
+
 def shared_root(spark: SparkSession) -> str:
     """Folder shared by all executors: ``spark.checkpoint.dir`` of the session.
 

@@ -89,7 +89,9 @@ def stream_table(
     reader = spark.readStream.schema(SCHEMAS[name]).format("parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.load(table_path(root, name))
+    # A character class matches the dataset name exactly and lets a single
+    # Parquet file stand in for a folder of files.
+    return reader.load(f"{root.rstrip('/')}/{name}[.]parquet")
 
 
 def topic_stream(

@@ -1,0 +1,520 @@
+"""The streaming jobs.
+
+Each job has a ``start_*`` function that wires a streaming DataFrame to its
+sink and returns the running query (micro-batch trigger as in production),
+and a function of ``(spark, root)`` that runs the job over the tables under
+``root`` as a file stream until the input is drained, then returns the
+stored table read back.
+
+Sinks are keyed tables (see ``operators.upsert``) written from
+``foreachBatch``: every micro-batch rewrites only its own ``batch_id``
+folders, so a batch replayed after a failure or a restart changes nothing,
+and the checkpoint makes the source resume where the last committed batch
+ended.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
+
+from storepulse.functions import (
+    age_years,
+    epoch_date_hour,
+    is_valid_datetime_text,
+    mask_phone,
+    money_from_text,
+    plain_decimal_text,
+)
+from storepulse.operators.dedup import latest_by_key
+from storepulse.operators.upsert import KeyedTable
+from storepulse.plans import alerts as alert_plan
+from storepulse.plans import cdc as cdc_plan
+from storepulse.plans.activity import LAUNCH_COLUMNS
+from storepulse.plans.revenue import order_rejection
+from storepulse.plans.sales import AS_OF, JOIN_AFTER_S, JOIN_BEFORE_S, SALE_COLUMNS
+from storepulse.session import fresh_dir, prepare_streaming
+from storepulse.sources import SCHEMAS, read_table, stream_table
+from storepulse.sources.tables import ORDER_FIELDS
+
+Trigger = dict  # keyword arguments of DataStreamWriter.trigger
+DRAIN: Trigger = {"availableNow": True}
+
+
+def _run(query: StreamingQuery) -> None:
+    query.awaitTermination()
+
+
+def _stream(spark: SparkSession, root: str, name: str) -> DataFrame:
+    prepare_streaming(spark)
+    return stream_table(spark, root, name)
+
+
+# --- daily active devices -------------------------------------------------
+
+DAU_SCHEMA = T.StructType(
+    [f for f in SCHEMAS["launch_log"].fields]
+    + [T.StructField("log_date", T.DateType()), T.StructField("log_hour", T.StringType())]
+)
+
+
+def dau_table(path: str) -> KeyedTable:
+    """Daily-active-device table: per (mid, log_date) the smallest (ts, seq)."""
+    return KeyedTable(path, DAU_SCHEMA, ["mid", "log_date"], ["ts", "seq"], largest=False, partition_by=["log_date"])
+
+
+def first_launch_updates(launches: DataFrame, tz: str = "UTC", watermark: str = "10 minutes") -> DataFrame:
+    """Streaming earliest launch per (device, day).
+
+    State is keyed by (mid, log_date) and by the arrival day, and is evicted
+    once the arrival watermark passes that day, so it stays bounded however
+    long the stream runs.  A launch arriving days late starts a new state
+    entry and its row is emitted again; the table keeps the earliest.  Device
+    clocks never drive the watermark, so a skewed clock cannot make other
+    launches look late.
+    """
+    rows = launches.where(F.col("mid").isNotNull() & F.col("ts").isNotNull()).withColumns(
+        epoch_date_hour("ts", tz)
+    )
+    rest = [c for c in LAUNCH_COLUMNS if c not in ("mid", "log_date", "ts", "seq")]
+    agg = (
+        rows.withWatermark("arrival_ts", watermark)
+        .groupBy("mid", "log_date", F.window("arrival_ts", "1 day"))
+        .agg(F.min(F.struct("ts", "seq", *rest)).alias("f"))
+    )
+    return agg.select("mid", "log_date", *[F.col("f")[c].alias(c) for c in ["ts", "seq", *rest]])
+
+
+def start_dau_job(
+    launches: DataFrame, out: str, checkpoint: str, tz: str = "UTC",
+    trigger: Trigger | None = None,
+) -> StreamingQuery:
+    """Launch stream -> daily-active-device table (3-second micro-batches)."""
+    table = dau_table(out)
+    updates = first_launch_updates(launches, tz)
+    return (
+        updates.writeStream.outputMode("update")
+        .option("checkpointLocation", checkpoint)
+        .foreachBatch(lambda df, batch_id: table.write(df, batch_id))
+        .trigger(**(trigger or {"processingTime": "3 seconds"}))
+        .start()
+    )
+
+
+def dau_job(spark: SparkSession, root: str, out: str | None = None, tz: str = "UTC") -> DataFrame:
+    """Run the DAU stream over ``launch_log`` and return the stored table."""
+    out = out or fresh_dir(spark, "dau")
+    _run(start_dau_job(_stream(spark, root, "launch_log"), out, out + "_checkpoint", tz, DRAIN))
+    return dau_table(out).read(spark).select(*LAUNCH_COLUMNS)
+
+
+def stream_daily_dedup(spark: SparkSession, root: str, out: str | None = None, tz: str = "UTC") -> DataFrame:
+    """Streaming per-day device dedup; the earliest launch per (device, day)."""
+    return dau_job(spark, root, out, tz).select("mid", "log_date", "log_hour", "ts", "seq")
+
+
+# --- order fact table -----------------------------------------------------
+
+ORDER_FACT_SCHEMA = T.StructType(
+    [T.StructField(n, T.StringType()) for n in ORDER_FIELDS if n != "total_amount"]
+    + [
+        T.StructField("total_amount", T.DecimalType(18, 2)),
+        T.StructField("arrival_ts", T.TimestampType()),
+        T.StructField("seq", T.LongType()),
+        T.StructField("create_date", T.DateType()),
+        T.StructField("create_hour", T.StringType()),
+        T.StructField("reject_reason", T.StringType()),
+    ]
+)
+ORDER_FACT_COLUMNS = [*ORDER_FIELDS, "arrival_ts", "seq", "create_date", "create_hour"]
+
+
+def order_table(path: str) -> KeyedTable:
+    """Order fact table: per id the largest seq; invalid versions are kept as
+    tombstones so a later invalid version hides an earlier valid one."""
+    return KeyedTable(path, ORDER_FACT_SCHEMA, ["id"], ["seq"], largest=True, partition_by=["create_date"])
+
+
+def order_fact_batch(orders: DataFrame) -> DataFrame:
+    """Typed, masked order rows with a rejection reason (null when valid)."""
+    reason = order_rejection(orders)
+    ok = reason.isNull()
+    return orders.select(
+        *[F.col(n) for n in ORDER_FIELDS if n not in ("total_amount", "consignee_tel")],
+        mask_phone("consignee_tel").alias("consignee_tel"),
+        money_from_text("total_amount").alias("total_amount"),
+        "arrival_ts",
+        "seq",
+        F.when(ok, F.to_date(F.col("create_time").substr(1, 10))).alias("create_date"),
+        F.when(ok, F.col("create_time").substr(12, 2)).alias("create_hour"),
+        reason.alias("reject_reason"),
+    )
+
+
+def _write_orders(table: KeyedTable, raw: DataFrame, batch_id: int) -> None:
+    batch = latest_by_key(raw, ["id"], ["seq"])
+    facts = order_fact_batch(batch).persist()
+    try:
+        table.write(facts, batch_id)
+        (
+            raw.join(facts.where(F.col("reject_reason").isNotNull()).select("id", "seq", "reject_reason"), ["id", "seq"])
+            .dropDuplicates(["seq"])
+            .withColumn("batch_id", F.lit(batch_id).cast("long"))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("batch_id")
+            .parquet(table.path + "_quarantine")
+        )
+    finally:
+        facts.unpersist()
+
+
+def start_gmv_job(orders: DataFrame, out: str, checkpoint: str, trigger: Trigger | None = None) -> StreamingQuery:
+    """Order stream -> order fact table (3-second micro-batches)."""
+    table = order_table(out)
+    return (
+        orders.writeStream.option("checkpointLocation", checkpoint)
+        .foreachBatch(lambda df, batch_id: _write_orders(table, df, batch_id))
+        .trigger(**(trigger or {"processingTime": "3 seconds"}))
+        .start()
+    )
+
+
+def read_order_facts(spark: SparkSession, out: str) -> DataFrame:
+    """Current valid orders of the fact table."""
+    current = order_table(out).read(spark)
+    return current.where(F.col("reject_reason").isNull()).select(
+        *[F.col(c) for c in ORDER_FIELDS], "arrival_ts", "seq", "create_date", "create_hour"
+    )
+
+
+def gmv_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Run the order stream over ``order_info`` and return the fact table."""
+    out = out or fresh_dir(spark, "orders")
+    _run(start_gmv_job(_stream(spark, root, "order_info"), out, out + "_checkpoint", DRAIN))
+    return read_order_facts(spark, out)
+
+
+# --- user dimension -------------------------------------------------------
+
+
+def user_table(path: str) -> KeyedTable:
+    """Current-user table: per id the largest seq, whole row replaced."""
+    return KeyedTable(path, SCHEMAS["user_info"], ["id"], ["seq"], largest=True)
+
+
+def start_user_dimension_job(users: DataFrame, out: str, checkpoint: str, trigger: Trigger | None = None) -> StreamingQuery:
+    """User change stream -> current-user table (3-second micro-batches)."""
+    table = user_table(out)
+    return (
+        users.writeStream.option("checkpointLocation", checkpoint)
+        .foreachBatch(lambda df, batch_id: table.write(latest_by_key(df, ["id"], ["seq"]), batch_id))
+        .trigger(**(trigger or {"processingTime": "3 seconds"}))
+        .start()
+    )
+
+
+def user_dimension_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Run the user stream over ``user_info`` and return the current users."""
+    out = out or fresh_dir(spark, "users")
+    _run(start_user_dimension_job(_stream(spark, root, "user_info"), out, out + "_checkpoint", DRAIN))
+    return user_table(out).read(spark)
+
+
+# --- wide sale table ------------------------------------------------------
+
+SALE_SCHEMA = T.StructType(
+    [
+        T.StructField("order_detail_id", T.StringType()),
+        T.StructField("order_id", T.StringType()),
+        T.StructField("order_status", T.StringType()),
+        T.StructField("create_time", T.StringType()),
+        T.StructField("user_id", T.StringType()),
+        T.StructField("sku_id", T.StringType()),
+        T.StructField("user_gender", T.StringType()),
+        T.StructField("user_age", T.IntegerType()),
+        T.StructField("user_level", T.StringType()),
+        T.StructField("sku_price", T.DoubleType()),
+        T.StructField("sku_name", T.StringType()),
+        T.StructField("dt", T.DateType()),
+        T.StructField("user_matched", T.BooleanType()),
+        T.StructField("line_seq", T.LongType()),
+        T.StructField("order_seq", T.LongType()),
+    ]
+)
+
+
+def sale_table(path: str) -> KeyedTable:
+    """Wide sale table keyed by line id; a line delivered twice is one row."""
+    return KeyedTable(
+        path, SALE_SCHEMA, ["order_detail_id"], ["line_seq", "order_seq"], largest=True, partition_by=["dt"]
+    )
+
+
+def interval_join(orders: DataFrame, lines: DataFrame, watermark: str = "5 minutes") -> DataFrame:
+    """Stream-stream join of lines to orders that arrived close together:
+    the line from 100 s before to 20 s after its order, both inclusive.
+    Watermarks on both arrival times let Spark drop join state."""
+    o = orders.withWatermark("arrival_ts", watermark).select(
+        F.col("id").alias("o_id"), "order_status", "create_time", "user_id",
+        F.col("arrival_ts").alias("o_ts"), F.col("seq").alias("order_seq"),
+    )
+    l = lines.withWatermark("arrival_ts", watermark).select(
+        F.col("id").alias("order_detail_id"), "order_id", "sku_id", "sku_name",
+        money_from_text("order_price").cast("double").alias("sku_price"),
+        F.col("arrival_ts").alias("l_ts"), F.col("seq").alias("line_seq"),
+    )
+    cond = (
+        (F.col("order_id") == F.col("o_id"))
+        & (F.col("l_ts") >= F.col("o_ts") - F.expr(f"INTERVAL {JOIN_BEFORE_S} SECONDS"))
+        & (F.col("l_ts") <= F.col("o_ts") + F.expr(f"INTERVAL {JOIN_AFTER_S} SECONDS"))
+    )
+    return l.join(o, cond, "inner").withColumn("dt", F.to_date(F.col("create_time").substr(1, 10)))
+
+
+def enrich_as_of(pairs: DataFrame, user_versions: DataFrame, as_of: str = AS_OF) -> DataFrame:
+    """Attach the buyer version current when the later of order and line
+    arrived: the largest seq among versions that arrived by then."""
+    u = user_versions.select(
+        F.col("id").alias("_uid"), F.col("arrival_ts").alias("_u_ts"), F.col("seq").alias("_u_seq"),
+        "gender", "user_level", "birthday",
+    )
+    seen_by = F.greatest("o_ts", "l_ts")
+    joined = pairs.join(u, (pairs["user_id"] == u["_uid"]) & (u["_u_ts"] <= seen_by), "left")
+    keys = ["order_detail_id", "line_seq", "order_seq"]
+    carried = [c for c in pairs.columns if c not in keys]
+    best = joined.groupBy(*keys).agg(
+        F.max(F.struct("_u_seq", "_uid", "gender", "user_level", "birthday")).alias("u"),
+        *[F.first(c).alias(c) for c in carried],
+    )
+    version = best.select(
+        *keys, *carried, F.col("u._uid").alias("_uid"), F.col("u.gender").alias("user_gender"),
+        F.col("u.user_level").alias("user_level"), F.col("u.birthday").alias("_birthday"),
+    )
+    matched = F.col("_uid").isNotNull()
+    return version.select(
+        *keys, *carried, "user_gender", "user_level",
+        F.when(matched, F.coalesce(age_years("_birthday", as_of), F.lit(0))).otherwise(F.lit(0)).alias("user_age"),
+        matched.alias("user_matched"),
+    )
+
+
+def _write_sales(table: KeyedTable, pairs: DataFrame, batch_id: int, users_loader, as_of: str) -> None:
+    enriched = enrich_as_of(pairs, users_loader(), as_of)
+    table.write(enriched.select(*SALE_SCHEMA.names), batch_id)
+
+
+def _quarantine(stream: DataFrame, reason, out: str, checkpoint: str, trigger: Trigger) -> StreamingQuery:
+    bad = stream.withColumn("reason", reason).where(F.col("reason").isNotNull())
+    return (
+        bad.writeStream.format("parquet")
+        .option("path", out)
+        .option("checkpointLocation", checkpoint)
+        .trigger(**trigger)
+        .start()
+    )
+
+
+def start_sale_detail_job(
+    orders: DataFrame, lines: DataFrame, users_loader, out: str, checkpoint: str,
+    as_of: str = AS_OF, trigger: Trigger | None = None,
+) -> list[StreamingQuery]:
+    """Order and line streams + the user table -> wide sale table.
+
+    ``users_loader`` returns the user versions and is called for every
+    micro-batch, so buyer details follow the changing user table.  Orders
+    without a valid creation time and lines without a plain decimal price
+    are quarantined.
+    """
+    trig = trigger or {"processingTime": "3 seconds"}
+    table = sale_table(out)
+    good_orders = orders.where(is_valid_datetime_text("create_time"))
+    good_lines = lines.where(plain_decimal_text("order_price"))
+    main = (
+        interval_join(good_orders, good_lines)
+        .writeStream.option("checkpointLocation", checkpoint)
+        .foreachBatch(lambda df, batch_id: _write_sales(table, df, batch_id, users_loader, as_of))
+        .trigger(**trig)
+        .start()
+    )
+    bad_orders = _quarantine(
+        orders, F.when(~is_valid_datetime_text("create_time"), F.lit("create_time is not yyyy-MM-dd HH:mm:ss")),
+        out + "_quarantine_orders", checkpoint + "_orders", trig,
+    )
+    bad_lines = _quarantine(
+        lines, F.when(~plain_decimal_text("order_price"), F.lit("order_price is not a plain decimal")),
+        out + "_quarantine_lines", checkpoint + "_lines", trig,
+    )
+    return [main, bad_orders, bad_lines]
+
+
+def sale_detail_job(spark: SparkSession, root: str, out: str | None = None, as_of: str = AS_OF) -> DataFrame:
+    """Run the sale streams over the order tables and return the wide table."""
+    out = out or fresh_dir(spark, "sales")
+    queries = start_sale_detail_job(
+        _stream(spark, root, "order_info"),
+        _stream(spark, root, "order_detail"),
+        lambda: read_table(spark, root, "user_info"),
+        out, out + "_checkpoint", as_of, DRAIN,
+    )
+    for q in queries:
+        _run(q)
+    return sale_table(out).read(spark).select(*SALE_COLUMNS)
+
+
+# --- coupon alerts --------------------------------------------------------
+
+ALERT_SCHEMA = T.StructType(
+    [
+        T.StructField("collection", T.StringType()),
+        T.StructField("doc_id", T.StringType()),
+        T.StructField("mid", T.StringType()),
+        T.StructField("minute", T.LongType()),
+        T.StructField("ts", T.LongType()),
+        T.StructField("uids", T.ArrayType(T.StringType())),
+        T.StructField("item_ids", T.ArrayType(T.StringType())),
+        T.StructField("events", T.ArrayType(T.StringType())),
+    ]
+)
+
+
+def alert_table(path: str) -> KeyedTable:
+    """Alerts in one collection per alert date, keyed by device and minute;
+    the latest window of a minute wins."""
+    return KeyedTable(path, ALERT_SCHEMA, ["mid", "minute"], ["ts"], largest=True, partition_by=["collection"])
+
+
+def window_activity_stream(actions: DataFrame, max_delay_s: int = 10) -> DataFrame:
+    """Closed sliding windows of on-time actions, per device.
+
+    Actions count when they arrive no earlier than their timestamp and at
+    most ``max_delay_s`` after it; the event-time watermark then trails by
+    the same delay, so a window is emitted once it can no longer change.
+    """
+    on_time = actions.where(
+        F.col("mid").isNotNull()
+        & F.col("ts").isNotNull()
+        & (F.unix_millis("arrival_ts") >= F.col("ts"))
+        & (F.unix_millis("arrival_ts") <= F.col("ts") + max_delay_s * 1000)
+    ).withColumn("event_time", F.timestamp_millis("ts"))
+    is_coupon = F.col("evid") == alert_plan.COUPON
+    return (
+        on_time.withWatermark("event_time", f"{max_delay_s} seconds")
+        .groupBy("mid", F.window("event_time", "5 minutes", "5 seconds"))
+        .agg(
+            F.array_sort(F.collect_set(F.when(is_coupon, F.col("uid")))).alias("uids"),
+            F.array_sort(F.collect_set(F.when(is_coupon, F.col("itemid")))).alias("item_ids"),
+            F.collect_set(F.when(F.col("evid").isNotNull(), F.struct("ts", "seq", "evid"))).alias("acts"),
+            F.coalesce(F.max(F.col("evid") == alert_plan.CLICK), F.lit(False)).alias("clicked"),
+        )
+    )
+
+
+def _write_alerts(table: KeyedTable, windows: DataFrame, batch_id: int) -> None:
+    alerts = windows.where((F.size("uids") >= alert_plan.MIN_ACCOUNTS) & ~F.col("clicked")).select(
+        "mid",
+        F.unix_millis(F.col("window.end")).alias("ts"),
+        "uids",
+        "item_ids",
+        F.transform(F.array_sort("acts"), lambda a: a["evid"]).alias("events"),
+    )
+    kept = alert_plan.with_alert_keys(alert_plan.throttle_per_minute(alerts))
+    table.write(kept, batch_id)
+
+
+def start_coupon_alert_job(actions: DataFrame, out: str, checkpoint: str, trigger: Trigger | None = None) -> StreamingQuery:
+    """Action stream -> throttled coupon alerts (5-second micro-batches)."""
+    table = alert_table(out)
+    return (
+        window_activity_stream(actions)
+        .writeStream.outputMode("append")
+        .option("checkpointLocation", checkpoint)
+        .foreachBatch(lambda df, batch_id: _write_alerts(table, df, batch_id))
+        .trigger(**(trigger or {"processingTime": "5 seconds"}))
+        .start()
+    )
+
+
+def coupon_alert_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Run the alert stream over ``action_log`` and return the stored alerts.
+
+    The stream is the table followed by one far-future marker action, so
+    that the watermark passes the last real windows and they close, as they
+    would on a live stream that keeps flowing.  The marker folder is empty
+    on the first run and filled before the second, so the marker arrives
+    strictly after all real actions.
+    """
+    out = out or fresh_dir(spark, "alerts")
+    marker_dir = out + "_marker"
+    _write_marker(spark, marker_dir, rows=False)
+
+    def source() -> DataFrame:
+        return _stream(spark, root, "action_log").unionByName(
+            spark.readStream.schema(SCHEMAS["action_log"]).parquet(marker_dir)
+        )
+
+    _run(start_coupon_alert_job(source(), out, out + "_checkpoint", DRAIN))
+    _write_marker(spark, marker_dir, rows=True)
+    _run(start_coupon_alert_job(source(), out, out + "_checkpoint", DRAIN))
+    return alert_table(out).read(spark).select("mid", "ts", "uids", "item_ids", "events")
+
+
+def _write_marker(spark: SparkSession, folder: str, rows: bool) -> None:
+    """Write an empty folder, or one far-future on-time action into it."""
+    import datetime as dt
+
+    far = dt.datetime(2100, 1, 1, tzinfo=dt.timezone.utc)
+    far_ms = int(far.timestamp() * 1000)
+    data = [("~closing-marker", None, None, None, None, "event", "pageView", None, None, None, far_ms, far, -1)]
+    df = spark.createDataFrame(data if rows else [], SCHEMAS["action_log"])
+    df.coalesce(1).write.mode("append" if rows else "overwrite").parquet(folder)
+
+
+# --- change-log fan-out ---------------------------------------------------
+
+
+def fanout_messages(entries: DataFrame, database: str = "shop", route_all_updates: bool = False) -> DataFrame:
+    """Change-log stream -> routed flat JSON messages; copies of one entry
+    are dropped within the arrival watermark."""
+    distinct = entries.withWatermark("arrival_ts", "10 minutes").dropDuplicatesWithinWatermark(["seq"])
+    return cdc_plan.as_messages(cdc_plan.routed_rows(distinct, database, route_all_updates))
+
+
+def start_cdc_fanout_job(
+    entries: DataFrame, out: str, checkpoint: str, database: str = "shop",
+    route_all_updates: bool = False, kafka_servers: str | None = None, trigger: Trigger | None = None,
+) -> StreamingQuery:
+    """Publish routed rows: to broker topics when ``kafka_servers`` is given,
+    else to one folder per topic through the exactly-once file sink."""
+    messages = fanout_messages(entries, database, route_all_updates)
+    trig = trigger or {"processingTime": "3 seconds"}
+    if kafka_servers:
+        return (
+            messages.select("topic", "value")
+            .writeStream.format("kafka")
+            .option("kafka.bootstrap.servers", kafka_servers)
+            .option("checkpointLocation", checkpoint)
+            .trigger(**trig)
+            .start()
+        )
+    return (
+        messages.writeStream.format("parquet")
+        .partitionBy("topic")
+        .option("path", out)
+        .option("checkpointLocation", checkpoint)
+        .trigger(**trig)
+        .start()
+    )
+
+
+def cdc_fanout_job(
+    spark: SparkSession, root: str, out: str | None = None, database: str = "shop",
+    route_all_updates: bool = False,
+) -> DataFrame:
+    """Run the fan-out over ``change_log`` and return the published messages."""
+    out = out or fresh_dir(spark, "fanout")
+    _run(start_cdc_fanout_job(_stream(spark, root, "change_log"), out, out + "_checkpoint",
+                              database, route_all_updates, None, DRAIN))
+    return spark.read.parquet(out).select("topic", "value", "arrival_ts", "seq", "row_index")
