@@ -330,3 +330,9 @@ KEYED_UPSERT_SQL = """
 SELECT id, order_id, sku_name, sku_id, order_price, img_url, sku_num, arrival_ts, seq
 FROM order_detail QUALIFY row_number() OVER (PARTITION BY id ORDER BY seq DESC) = 1
 """
+
+TEXT_TOKENS_SQL = """
+SELECT id, sku_name,
+       coalesce(regexp_extract_all(lower(sku_name), '\\p{Han}|(?:[^\\P{L}\\p{Han}]|\\p{N})+'), []) AS tokens
+FROM order_detail QUALIFY row_number() OVER (PARTITION BY id ORDER BY seq DESC) = 1
+"""
