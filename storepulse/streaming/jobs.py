@@ -386,52 +386,123 @@ def alert_table(path: str) -> KeyedTable:
     return KeyedTable(path, ALERT_SCHEMA, ["mid", "minute"], ["ts"], largest=True, partition_by=["collection"])
 
 
-def window_activity_stream(actions: DataFrame, max_delay_s: int = 10) -> DataFrame:
-    """Closed sliding windows of on-time actions, per device.
+ON_TIME_S = 10  # actions count when they arrive at most 10 s after their timestamp
 
-    Actions count when they arrive no earlier than their timestamp and at
-    most ``max_delay_s`` after it; the event-time watermark then trails by
-    the same delay, so a window is emitted once it can no longer change.
-    """
-    on_time = actions.where(
+ACTION_STORE_SCHEMA = T.StructType(
+    [
+        T.StructField("mid", T.StringType()),
+        T.StructField("uid", T.StringType()),
+        T.StructField("evid", T.StringType()),
+        T.StructField("itemid", T.StringType()),
+        T.StructField("ts", T.LongType()),
+        T.StructField("seq", T.LongType()),
+        T.StructField("batch_id", T.LongType()),
+    ]
+)
+PROGRESS_SCHEMA = T.StructType(
+    [
+        T.StructField("min_ts", T.LongType()),
+        T.StructField("max_ts", T.LongType()),
+        T.StructField("batch_id", T.LongType()),
+    ]
+)
+
+
+def on_time_actions(actions: DataFrame, max_delay_s: int = ON_TIME_S) -> DataFrame:
+    """Actions with a device, a timestamp, and an arrival no earlier than the
+    timestamp and at most ``max_delay_s`` after it; wrong clocks and late
+    deliveries are left out."""
+    return actions.where(
         F.col("mid").isNotNull()
         & F.col("ts").isNotNull()
         & (F.unix_millis("arrival_ts") >= F.col("ts"))
         & (F.unix_millis("arrival_ts") <= F.col("ts") + max_delay_s * 1000)
-    ).withColumn("event_time", F.timestamp_millis("ts"))
-    is_coupon = F.col("evid") == alert_plan.COUPON
-    return (
-        on_time.withWatermark("event_time", f"{max_delay_s} seconds")
-        .groupBy("mid", F.window("event_time", "5 minutes", "5 seconds"))
-        .agg(
-            F.array_sort(F.collect_set(F.when(is_coupon, F.col("uid")))).alias("uids"),
-            F.array_sort(F.collect_set(F.when(is_coupon, F.col("itemid")))).alias("item_ids"),
-            F.collect_set(F.when(F.col("evid").isNotNull(), F.struct("ts", "seq", "evid"))).alias("acts"),
-            F.coalesce(F.max(F.col("evid") == alert_plan.CLICK), F.lit(False)).alias("clicked"),
-        )
     )
 
 
-def _write_alerts(table: KeyedTable, windows: DataFrame, batch_id: int) -> None:
-    alerts = windows.where((F.size("uids") >= alert_plan.MIN_ACCOUNTS) & ~F.col("clicked")).select(
-        "mid",
-        F.unix_millis(F.col("window.end")).alias("ts"),
-        "uids",
-        "item_ids",
-        F.transform(F.array_sort("acts"), lambda a: a["evid"]).alias("events"),
-    )
-    kept = alert_plan.with_alert_keys(alert_plan.throttle_per_minute(alerts))
-    table.write(kept, batch_id)
+class CouponAlertSink:
+    """Incremental window evaluation for the alert stream.
+
+    Every micro-batch appends its on-time actions to an action store (one
+    ``batch_id`` folder per batch) and records its timestamp range.  The
+    event-time watermark is the largest timestamp seen so far minus the
+    on-time delay: no on-time action older than that can still arrive.  The
+    batch then evaluates exactly the windows whose end passed the watermark
+    since the previous batch, with the same pane plan as the batch query,
+    reading only the store folders whose range overlaps those windows.  A
+    window is therefore judged once, when it can no longer change, and the
+    state is the store itself: bounded by retention, on shared storage, and
+    rebuilt identically when a batch is replayed.
+    """
+
+    def __init__(self, out: str, max_delay_s: int = ON_TIME_S):
+        self.table = alert_table(out)
+        self.store = out + "_actions"
+        self.progress = out + "_progress"
+        self.delay_ms = max_delay_s * 1000
+
+    def _write(self, df: DataFrame, path: str) -> None:
+        (
+            df.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("batch_id")
+            .parquet(path)
+        )
+
+    def _read(self, spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+        try:
+            return spark.read.schema(schema).parquet(path)
+        except Exception as err:
+            if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
+                raise
+            return spark.createDataFrame([], schema)
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        acts = on_time_actions(batch, self.delay_ms // 1000).select(
+            "mid", "uid", "evid", "itemid", "ts", "seq", F.lit(batch_id).cast("long").alias("batch_id")
+        )
+        self._write(acts, self.store)
+        stored = self._read(spark, self.store, ACTION_STORE_SCHEMA).where(F.col("batch_id") == batch_id)
+        rng = stored.agg(F.min("ts").alias("min_ts"), F.max("ts").alias("max_ts"))
+        self._write(rng.withColumn("batch_id", F.lit(batch_id).cast("long")), self.progress)
+        progress = self._read(spark, self.progress, PROGRESS_SCHEMA).where(F.col("batch_id") <= batch_id)
+        marks = progress.agg(
+            F.max(F.when(F.col("batch_id") < batch_id, F.col("max_ts"))).alias("before"),
+            F.max("max_ts").alias("now"),
+        ).first()
+        if marks is None or marks["now"] is None:
+            return
+        until = marks["now"] - self.delay_ms
+        after = None if marks["before"] is None else marks["before"] - self.delay_ms
+        if after is not None and until <= after:
+            return
+        lo = None if after is None else after - alert_plan_window_ms()
+        wanted = progress.where(F.col("min_ts") < until)
+        if lo is not None:
+            wanted = wanted.where(F.col("max_ts") >= lo)
+        batches = [r["batch_id"] for r in wanted.select("batch_id").collect()]
+        events = self._read(spark, self.store, ACTION_STORE_SCHEMA).where(
+            F.col("batch_id").isin(batches) & (F.col("ts") < until)
+        )
+        if lo is not None:
+            events = events.where(F.col("ts") >= lo)
+        alerts = alert_plan.window_alerts(events, after, until)
+        kept = alert_plan.with_alert_keys(alert_plan.throttle_per_minute(alerts))
+        self.table.write(kept, batch_id)
+
+
+def alert_plan_window_ms() -> int:
+    from storepulse.operators.panes import WINDOW_MS
+
+    return WINDOW_MS
 
 
 def start_coupon_alert_job(actions: DataFrame, out: str, checkpoint: str, trigger: Trigger | None = None) -> StreamingQuery:
     """Action stream -> throttled coupon alerts (5-second micro-batches)."""
-    table = alert_table(out)
     return (
-        window_activity_stream(actions)
-        .writeStream.outputMode("append")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda df, batch_id: _write_alerts(table, df, batch_id))
+        actions.writeStream.option("checkpointLocation", checkpoint)
+        .foreachBatch(CouponAlertSink(out))
         .trigger(**(trigger or {"processingTime": "5 seconds"}))
         .start()
     )
