@@ -1,31 +1,25 @@
 """Keyed reductions: one row per key, chosen by an ordering.
 
-They are plain aggregates (``min``/``max`` over a struct whose leading fields
-are the ordering), so Spark combines them map-side before the shuffle and a
-hot key never gathers its rows in one task.  Exact redelivered copies agree in
-every column and therefore collapse for free.
+Written as ``row_number() == 1`` over the key, which Spark plans as a
+per-group limit on both sides of the shuffle: each map task forwards at most
+one row per key, so a hot key never gathers its rows in one task, and the
+columns the caller does not use are pruned from the scan.  Exact
+redelivered copies agree in every column, so whichever copy wins is the
+same row.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _pick(
-    df: DataFrame, keys: Sequence[str], order: Sequence[str], largest: bool
-) -> DataFrame:
-    keys = list(keys)
-    order = list(order)
-    rest = [c for c in df.columns if c not in keys and c not in order]
-    packed = F.struct(*[F.col(c) for c in order + rest]).alias("_row")
-    agg = F.max(packed) if largest else F.min(packed)
-    out = df.groupBy(*keys).agg(agg.alias("_row"))
-    return out.select(*keys, *[F.col("_row")[c].alias(c) for c in order + rest]).select(
-        *df.columns
-    )
+def _pick(df: DataFrame, keys: Sequence[str], order: Sequence[str], largest: bool) -> DataFrame:
+    ordering = [F.col(c).desc() if largest else F.col(c).asc() for c in order]
+    w = Window.partitionBy(*keys).orderBy(*ordering)
+    return df.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
 
 
 def latest_by_key(df: DataFrame, keys: Sequence[str], order: Sequence[str] = ("seq",)) -> DataFrame:
