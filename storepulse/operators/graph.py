@@ -18,16 +18,22 @@ from storepulse.session import shared_root
 
 
 def bipartite_components(
-    edges: DataFrame, left: str, right: str, max_rounds: int = 1000
+    edges: DataFrame, left: str, right: str, left_nodes: DataFrame | None = None, max_rounds: int = 1000
 ) -> tuple[DataFrame, DataFrame]:
     """Label every node with the smallest ``left`` value in its component.
 
-    ``edges`` holds distinct (left, right) pairs without nulls.  Returns
-    ``(left_labels, right_labels)`` with columns ``(node, ring)``.
+    ``edges`` holds (left, right) pairs without nulls; ``left_nodes``
+    optionally adds left nodes without edges, each its own component.
+    Returns ``(left_labels, right_labels)`` with columns ``(node, ring)``.
     """
     shared_root(edges.sparkSession)
     edges = edges.select(F.col(left).alias("l"), F.col(right).alias("r")).distinct().checkpoint()
-    labels = edges.select("l").distinct().select("l", F.col("l").alias("ring")).checkpoint()
+    nodes = edges.select("l")
+    if left_nodes is not None:
+        nodes = nodes.unionByName(left_nodes.select(F.col(left).alias("l")))
+    labels = nodes.distinct().select("l", F.col("l").alias("ring")).checkpoint()
+    isolated = labels.join(edges.select("l").distinct(), "l", "left_anti").checkpoint()
+    labels = labels.join(isolated.select("l"), "l", "left_anti")
     for _ in range(max_rounds):
         right_labels = edges.join(labels, "l").groupBy("r").agg(F.min("ring").alias("ring"))
         new = (
@@ -44,6 +50,6 @@ def bipartite_components(
             break
     right_labels = edges.join(labels, "l").groupBy("r").agg(F.min("ring").alias("ring"))
     return (
-        labels.select(F.col("l").alias("node"), "ring"),
+        labels.unionByName(isolated).select(F.col("l").alias("node"), "ring"),
         right_labels.select(F.col("r").alias("node"), "ring"),
     )

@@ -655,3 +655,44 @@ SELECT p.order_detail_id, p.order_id, p.order_status, p.create_time, p.user_id,
        b.user_level, p.sku_price, p.sku_name, p.dt, b.uid IS NOT NULL AS user_matched
 FROM pairs p LEFT JOIN buyer b ON p.order_detail_id = b.order_detail_id
 """
+
+
+# --- raw topics and previews ----------------------------------------------
+
+
+def parsed_topic_stream(messages: DataFrame, topic: str, tz: str = "UTC") -> tuple[DataFrame, DataFrame]:
+    """Typed rows and quarantine rows of one topic of a raw message stream.
+
+    Copies of one (topic, partition, offset) are dropped within an arrival
+    watermark.  The typed rows feed the jobs above (for instance
+    ``start_dau_job(parsed_topic_stream(msgs, "shop_startup")[0], ...)``).
+    """
+    from storepulse.plans import ingest
+
+    distinct = messages.withWatermark("arrival_ts", "10 minutes").dropDuplicatesWithinWatermark(
+        ["topic", "partition_id", "msg_offset"]
+    )
+    judged = ingest.judge(distinct, topic)
+    return ingest.accepted(judged, topic, tz).select(*ingest.OUTPUT_COLUMNS[topic]), ingest.rejected(judged)
+
+
+def start_quarantine(rejects: DataFrame, out: str, checkpoint: str, trigger: Trigger | None = None) -> StreamingQuery:
+    """Append rejected messages, with their reason, to a quarantine folder."""
+    return (
+        rejects.writeStream.format("parquet")
+        .option("path", out)
+        .option("checkpointLocation", checkpoint)
+        .trigger(**(trigger or {"processingTime": "3 seconds"}))
+        .start()
+    )
+
+
+def start_preview(stream: DataFrame, n: int = 10, trigger: Trigger | None = None) -> StreamingQuery:
+    """Print the first ``n`` rows of every micro-batch, for inspection."""
+    return (
+        stream.writeStream.format("console")
+        .option("numRows", str(n))
+        .option("truncate", "false")
+        .trigger(**(trigger or {"processingTime": "5 seconds"}))
+        .start()
+    )
