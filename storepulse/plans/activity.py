@@ -67,13 +67,21 @@ def dau_unseen_devices(
     (device, date) was not already seen by launches arriving before cutoff."""
     rows = launches(spark, root, tz)
     start = F.to_timestamp(F.lit(cutoff))
-    earlier = rows.where(F.col("arrival_ts") < start).select("mid", "log_date")
     batch = one_per_position(
         rows.where(
             (F.col("arrival_ts") >= start)
             & (F.col("arrival_ts") < start + F.expr("INTERVAL 1 DAY"))
         )
     )
+    # Only history of the dates the new batch touches can hide its launches;
+    # the semi join on those few dates shrinks the history before the
+    # anti join shuffles it.
+    batch_dates = batch.select("log_date").distinct()
+    earlier = (
+        rows.where(F.col("arrival_ts") < start)
+        .select("mid", "log_date")
+        .join(batch_dates, "log_date", "left_semi")
+    )
     return batch.join(earlier, ["mid", "log_date"], "left_anti").select(*LAUNCH_COLUMNS)
 
 

@@ -206,7 +206,9 @@ def sale_detail_batch_repair(
     Returns the stored table read back.
     """
     out = out or fresh_dir(spark, "sale_detail")
-    table = sales(spark, root, as_of)
+    # Range partitioning by (dt, id) spreads a busy date over several tasks
+    # and keeps each task's files to a few dates.
+    table = sales(spark, root, as_of).repartitionByRange("dt", "order_detail_id")
     (
         table.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

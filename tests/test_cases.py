@@ -220,3 +220,14 @@ def test_routing_matrix(spark):
     sink = cdc.topic_sink(spark, root)
     assert {json.loads(r.value)["id"] for r in sink.collect()} == {"1", "4", "7", "8"}
     assert all("note" not in json.loads(r.value) for r in sink.collect())
+
+
+def test_search_over_the_stored_table_equals_search_over_raw_tables(spark, small, tmp_path):
+    from tests.conftest import assert_same_rows, rows_of_spark
+
+    table = str(tmp_path / "sales")
+    sales.sale_detail_batch_repair(spark, small, out=table)
+    for fn in (search.search_page, search.facet_age, search.search_match_all):
+        assert_same_rows(rows_of_spark(fn(spark, small, table=table)), rows_of_spark(fn(spark, small)))
+    plan = search.search_match_all(spark, small, table=table)._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(dt" in plan
