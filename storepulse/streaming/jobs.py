@@ -491,6 +491,25 @@ class CouponAlertSink:
         kept = alert_plan.with_alert_keys(alert_plan.throttle_per_minute(alerts))
         self.table.write(kept, batch_id)
 
+    def flush(self, spark: SparkSession) -> None:
+        """End of input: judge the windows still open at the last watermark,
+        as if the watermark moved past every stored action.  Meant for a
+        finite replay; a live stream never ends and never needs it."""
+        progress = self._read(spark, self.progress, PROGRESS_SCHEMA)
+        last = progress.agg(F.max("max_ts").alias("m"), F.max("batch_id").alias("b")).first()
+        if last is None or last["m"] is None:
+            return
+        after = last["m"] - self.delay_ms
+        lo = after - alert_plan_window_ms()
+        batches = [r["batch_id"] for r in progress.where(F.col("max_ts") >= lo).select("batch_id").collect()]
+        events = self._read(spark, self.store, ACTION_STORE_SCHEMA).where(
+            F.col("batch_id").isin(batches) & (F.col("ts") >= lo)
+        )
+        alerts = alert_plan.window_alerts(events, after, None)
+        kept = alert_plan.with_alert_keys(alert_plan.throttle_per_minute(alerts))
+        # Stored under a batch id no micro-batch uses, one per end point.
+        self.table.write(kept, -1 - last["b"])
+
 
 def alert_plan_window_ms() -> int:
     from storepulse.operators.panes import WINDOW_MS
@@ -511,38 +530,16 @@ def start_coupon_alert_job(actions: DataFrame, out: str, checkpoint: str, trigge
 def coupon_alert_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Run the alert stream over ``action_log`` and return the stored alerts.
 
-    The stream is the table followed by one far-future marker action, so
-    that the watermark passes the last real windows and they close, as they
-    would on a live stream that keeps flowing.  The marker folder is empty
-    on the first run and filled before the second, so the marker arrives
-    strictly after all real actions.
+    The replay drains the table, then flushes: windows still open when the
+    input ended are judged as a live stream would judge them once later
+    actions move the watermark past them.
     """
     out = out or fresh_dir(spark, "alerts")
-    marker_dir = out + "_marker"
-    _write_marker(spark, marker_dir, rows=False)
-
-    def source() -> DataFrame:
-        return _stream(spark, root, "action_log").unionByName(
-            spark.readStream.schema(SCHEMAS["action_log"]).parquet(marker_dir)
-        )
-
-    _run(start_coupon_alert_job(source(), out, out + "_checkpoint", DRAIN))
-    _write_marker(spark, marker_dir, rows=True)
-    _run(start_coupon_alert_job(source(), out, out + "_checkpoint", DRAIN))
+    _run(start_coupon_alert_job(_stream(spark, root, "action_log"), out, out + "_checkpoint", DRAIN))
+    CouponAlertSink(out).flush(spark)
     return alert_table(out).read(spark).select("mid", "ts", "uids", "item_ids", "events")
 
 
-def _write_marker(spark: SparkSession, folder: str, rows: bool) -> None:
-    """Write an empty folder, or one far-future on-time action into it."""
-    import datetime as dt
-
-    far = dt.datetime(2100, 1, 1, tzinfo=dt.timezone.utc)
-    far_ms = int(far.timestamp() * 1000)
-    data = [("~closing-marker", None, None, None, None, "event", "pageView", None, None, None, far_ms, far, -1)]
-    df = spark.createDataFrame(data if rows else [], SCHEMAS["action_log"])
-    df.coalesce(1).write.mode("append" if rows else "overwrite").parquet(folder)
-
-
 # --- change-log fan-out ---------------------------------------------------
 
 
