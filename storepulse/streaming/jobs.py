@@ -277,7 +277,11 @@ def interval_join(orders: DataFrame, lines: DataFrame, watermark: str = "5 minut
 def enrich_as_of(pairs: DataFrame, user_versions: DataFrame, as_of: str = AS_OF) -> DataFrame:
     """Attach the buyer version current when the later of order and line
     arrived: the largest seq among versions that arrived by then."""
-    u = user_versions.select(
+    # Only versions of this batch's buyers are needed; the semi join on the
+    # batch's distinct user ids lets adaptive execution broadcast that small
+    # key set, once its runtime size is known, instead of shuffling users.
+    buyers_in_batch = pairs.select(F.col("user_id").alias("id")).where(F.col("id").isNotNull()).distinct()
+    u = user_versions.join(buyers_in_batch, "id", "left_semi").select(
         F.col("id").alias("_uid"), F.col("arrival_ts").alias("_u_ts"), F.col("seq").alias("_u_seq"),
         "gender", "user_level", "birthday",
     )
