@@ -24,7 +24,10 @@ KEYWORD = "widget"
 
 
 def searchable_sales(
-    spark: SparkSession, root: str, as_of: str = AS_OF, table: str | None = None
+    spark: SparkSession,
+    root: str,
+    as_of: str = AS_OF,
+    table: str | None = None,
 ) -> DataFrame:
     """The wide sale rows with a ``tokens`` column for matching.
 
@@ -41,7 +44,11 @@ def _on(df: DataFrame, d: str) -> DataFrame:
 
 
 def hits(
-    spark: SparkSession, root: str, keyword: str = KEYWORD, d: str | None = None, table: str | None = None
+    spark: SparkSession,
+    root: str,
+    keyword: str = KEYWORD,
+    d: str | None = None,
+    table: str | None = None,
 ) -> DataFrame:
     """Sales whose tokens include every keyword token, optionally on one date."""
     df = searchable_sales(spark, root, table=table)
@@ -57,25 +64,48 @@ def search_term(spark: SparkSession, root: str, term: str = "F") -> DataFrame:
     )
 
 
-def search_match_all(spark: SparkSession, root: str, d: str = DATE, keyword: str = KEYWORD, table: str | None = None) -> DataFrame:
+def search_match_all(
+    spark: SparkSession,
+    root: str,
+    d: str = DATE,
+    keyword: str = KEYWORD,
+    table: str | None = None,
+) -> DataFrame:
     """A date's sales whose product name holds every keyword token."""
     return hits(spark, root, keyword, d, table).select("order_detail_id", "sku_name")
 
 
-def search_match_any(spark: SparkSession, root: str, d: str = DATE, keyword: str = KEYWORD, table: str | None = None) -> DataFrame:
+def search_match_any(
+    spark: SparkSession,
+    root: str,
+    d: str = DATE,
+    keyword: str = KEYWORD,
+    table: str | None = None,
+) -> DataFrame:
     """A date's sales whose product name holds at least one keyword token."""
     df = _on(searchable_sales(spark, root, table=table), d)
     return df.where(match_any(F.col("tokens"), keyword_tokens(keyword))).select("order_detail_id", "sku_name")
 
 
 def search_bool(
-    spark: SparkSession, root: str, d: str = DATE, gender: str = "M", keyword: str = KEYWORD, table: str | None = None) -> DataFrame:
+    spark: SparkSession,
+    root: str,
+    d: str = DATE,
+    gender: str = "M",
+    keyword: str = KEYWORD,
+    table: str | None = None,
+) -> DataFrame:
     """Date filter AND exact gender filter AND all-token keyword match."""
     df = hits(spark, root, keyword, d, table).where(F.col("user_gender") == F.lit(gender))
     return df.select("order_detail_id", "sku_name", "user_gender")
 
 
-def search_total(spark: SparkSession, root: str, keyword: str = KEYWORD, table: str | None = None) -> DataFrame:
+def search_total(
+    spark: SparkSession,
+    root: str,
+    keyword: str = KEYWORD,
+    table: str | None = None,
+) -> DataFrame:
     """Keyword hits per date, zero for dates with sales but no hit."""
     df = searchable_sales(spark, root, table=table)
     hit = match_all(F.col("tokens"), keyword_tokens(keyword))
@@ -87,17 +117,35 @@ def _facet(df: DataFrame, key: str, n: int) -> DataFrame:
     return top_buckets(counts, key, "hits", n)
 
 
-def facet_gender(spark: SparkSession, root: str, d: str = DATE, keyword: str = KEYWORD, table: str | None = None) -> DataFrame:
+def facet_gender(
+    spark: SparkSession,
+    root: str,
+    d: str = DATE,
+    keyword: str = KEYWORD,
+    table: str | None = None,
+) -> DataFrame:
     """The two most frequent buyer genders among a date's hits."""
     return _facet(hits(spark, root, keyword, d, table), "user_gender", 2).select("user_gender", "hits")
 
 
-def facet_age(spark: SparkSession, root: str, d: str = DATE, keyword: str = KEYWORD, table: str | None = None) -> DataFrame:
+def facet_age(
+    spark: SparkSession,
+    root: str,
+    d: str = DATE,
+    keyword: str = KEYWORD,
+    table: str | None = None,
+) -> DataFrame:
     """The hundred most frequent buyer ages among a date's hits."""
     return _facet(hits(spark, root, keyword, d, table), "user_age", 100).select("user_age", "hits")
 
 
-def facet_with_max(spark: SparkSession, root: str, d: str = DATE, keyword: str = KEYWORD, table: str | None = None) -> DataFrame:
+def facet_with_max(
+    spark: SparkSession,
+    root: str,
+    d: str = DATE,
+    keyword: str = KEYWORD,
+    table: str | None = None,
+) -> DataFrame:
     """Top ten products among a date's hits, with the oldest buyer age."""
     df = hits(spark, root, keyword, d, table).where(F.col("sku_id").isNotNull())
     counts = df.groupBy("sku_id").agg(
@@ -106,7 +154,12 @@ def facet_with_max(spark: SparkSession, root: str, d: str = DATE, keyword: str =
     return top_buckets(counts, "sku_id", "hits", 10).select("sku_id", "hits", "max_age")
 
 
-def _share_counts(spark: SparkSession, root: str, keyword: str, table: str | None = None) -> DataFrame:
+def _share_counts(
+    spark: SparkSession,
+    root: str,
+    keyword: str,
+    table: str | None = None,
+) -> DataFrame:
     df = searchable_sales(spark, root, table=table)
     hit = match_all(F.col("tokens"), keyword_tokens(keyword))
     return df.groupBy("dt").agg(
@@ -117,7 +170,12 @@ def _share_counts(spark: SparkSession, root: str, keyword: str, table: str | Non
     )
 
 
-def age_band_share(spark: SparkSession, root: str, keyword: str = KEYWORD, table: str | None = None) -> DataFrame:
+def age_band_share(
+    spark: SparkSession,
+    root: str,
+    keyword: str = KEYWORD,
+    table: str | None = None,
+) -> DataFrame:
     """Per date: percent of hits aged under 20, over 30, and the remainder."""
     c = _share_counts(spark, root, keyword, table)
     under = percent_tenths("young", "n")
@@ -130,7 +188,12 @@ def age_band_share(spark: SparkSession, root: str, keyword: str = KEYWORD, table
     )
 
 
-def gender_share(spark: SparkSession, root: str, keyword: str = KEYWORD, table: str | None = None) -> DataFrame:
+def gender_share(
+    spark: SparkSession,
+    root: str,
+    keyword: str = KEYWORD,
+    table: str | None = None,
+) -> DataFrame:
     """Per date: percent of hits with a male buyer, and the rest as female."""
     c = _share_counts(spark, root, keyword, table)
     male = percent_tenths("male", "n")
@@ -149,14 +212,24 @@ def percent_one_decimal(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def scored_hits(spark: SparkSession, root: str, keyword: str = KEYWORD, table: str | None = None) -> DataFrame:
+def scored_hits(
+    spark: SparkSession,
+    root: str,
+    keyword: str = KEYWORD,
+    table: str | None = None,
+) -> DataFrame:
     """All-date hits with their BM25 score over the whole sale collection."""
     corpus = searchable_sales(spark, root, table=table)
     kw = keyword_tokens(keyword)
     return corpus.where(match_all(F.col("tokens"), kw)).withColumn("score", bm25(corpus, "tokens", kw))
 
 
-def search_relevance(spark: SparkSession, root: str, keyword: str = KEYWORD, table: str | None = None) -> DataFrame:
+def search_relevance(
+    spark: SparkSession,
+    root: str,
+    keyword: str = KEYWORD,
+    table: str | None = None,
+) -> DataFrame:
     """Every hit ranked by score, ties by line id; ranks are 1..n."""
     scored = scored_hits(spark, root, keyword, table).select("order_detail_id", "dt", "score")
     return global_rank(scored, [F.col("score").desc(), F.col("order_detail_id").asc()], "rank")
@@ -172,14 +245,28 @@ def _page(scored: DataFrame, page: int, size: int) -> DataFrame:
 
 
 def search_page(
-    spark: SparkSession, root: str, d: str = DATE, page: int = 1, size: int = 5, keyword: str = KEYWORD, table: str | None = None) -> DataFrame:
+    spark: SparkSession,
+    root: str,
+    d: str = DATE,
+    page: int = 1,
+    size: int = 5,
+    keyword: str = KEYWORD,
+    table: str | None = None,
+) -> DataFrame:
     """One page of a date's hits in relevance order; pages start at 1."""
     scored = _on(scored_hits(spark, root, keyword, table), d)
     return _page(scored, page, size).select("order_detail_id", "score", "pos")
 
 
 def sale_search_report(
-    spark: SparkSession, root: str, d: str = DATE, keyword: str = KEYWORD, page: int = 1, size: int = 5, table: str | None = None) -> DataFrame:
+    spark: SparkSession,
+    root: str,
+    d: str = DATE,
+    keyword: str = KEYWORD,
+    page: int = 1,
+    size: int = 5,
+    table: str | None = None,
+) -> DataFrame:
     """The search response for a date, keyword and page, as one row:
     ``total`` hits, ``stat`` (age bands, then genders) and the ``detail``
     page of wide sale rows in relevance order."""
