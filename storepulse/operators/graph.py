@@ -5,8 +5,9 @@ its right neighbours and back, keeping the minimum.  Rounds are DataFrame
 joins and aggregates (min combines map-side, so a node with a huge degree
 is merged in partial aggregates, not in one task), and every round's labels
 are checkpointed to the shared checkpoint folder to cut the lineage.  The
-loop stops when no label changes; the number of rounds is bounded by the
-graph's diameter.
+loop stops when no label changes.  Each round also lets every label jump to
+its own label (pointer jumping), so long chains shrink geometrically
+instead of one hop per round.
 """
 
 from __future__ import annotations
@@ -36,10 +37,17 @@ def bipartite_components(
     labels = labels.join(isolated.select("l"), "l", "left_anti")
     for _ in range(max_rounds):
         right_labels = edges.join(labels, "l").groupBy("r").agg(F.min("ring").alias("ring"))
-        new = (
+        hop = (
             edges.join(right_labels, "r")
             .groupBy("l")
             .agg(F.min("ring").alias("ring"))
+        )
+        # Pointer jumping: a label is itself a left node whose own label is
+        # no larger, so following it shortens long chains each round.
+        jump = hop.select(F.col("l").alias("ring"), F.col("ring").alias("_via"))
+        new = (
+            hop.join(jump, "ring", "left")
+            .select("l", F.least("ring", F.coalesce("_via", "ring")).alias("ring"))
             .checkpoint()
         )
         changed = new.join(labels.withColumnRenamed("ring", "old"), "l").where(
