@@ -40,3 +40,19 @@ def test_stored_alerts_prune_collections(spark, small):
     df = alerts.alert_history(spark, small, first="2026-03-02", last="2026-03-03")
     text = plan_text(df)
     assert "PartitionFilters: [isnotnull(collection" in text
+
+
+def test_date_filter_prunes_the_stored_dau_table(spark, small, tmp_path):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from storepulse.streaming import jobs
+
+    out = str(tmp_path / "dau")
+    jobs.dau_job(spark, small, out=out)
+    day = jobs.dau_table(out).read(spark).where(F.col("log_date") == F.lit(dt.date(2026, 3, 8)))
+    text = plan_text(day)
+    assert "PartitionFilters: [isnotnull(log_date" in text and "2026-03-08" in text
+    assert day.count() == activity.dau_first_launch(spark, small).where(
+        F.col("log_date") == F.lit(dt.date(2026, 3, 8))).count()
