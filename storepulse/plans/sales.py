@@ -17,7 +17,6 @@ from storepulse.functions import (
     is_valid_datetime_text,
     money_from_text,
     plain_decimal_text,
-    row_json,
     text_tokens,
 )
 from storepulse.operators.dedup import latest_by_key

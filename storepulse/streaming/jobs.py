@@ -13,687 +13,62 @@ and the checkpoint makes the source resume where the last committed batch
 ended.
 """
 
-from __future__ import annotations
-
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery
-
-from storepulse.functions import (
-    age_years,
-    epoch_date_hour,
-    is_valid_datetime_text,
-    mask_phone,
-    money_from_text,
-    plain_decimal_text,
+from storepulse.streaming.common import DRAIN, Trigger, run_to_end, table_stream
+from storepulse.streaming.coupon_alerts import (
+    ACTION_STORE_SCHEMA,
+    ALERT_SCHEMA,
+    ON_TIME_S,
+    CouponAlertSink,
+    alert_table,
+    coupon_alert_job,
+    on_time_actions,
+    start_coupon_alert_job,
 )
-from storepulse.operators.dedup import latest_by_key
-from storepulse.operators.upsert import KeyedTable
-from storepulse.plans import alerts as alert_plan
-from storepulse.plans import cdc as cdc_plan
-from storepulse.plans.activity import LAUNCH_COLUMNS
-from storepulse.plans.revenue import order_rejection
-from storepulse.plans.sales import AS_OF, JOIN_AFTER_S, JOIN_BEFORE_S, SALE_COLUMNS
-from storepulse.session import fresh_dir, prepare_streaming
-from storepulse.sources import SCHEMAS, read_table, stream_table
-from storepulse.sources.tables import ORDER_FIELDS
-
-Trigger = dict  # keyword arguments of DataStreamWriter.trigger
-DRAIN: Trigger = {"availableNow": True}
-
-
-def _run(query: StreamingQuery) -> None:
-    query.awaitTermination()
-
-
-def _stream(spark: SparkSession, root: str, name: str) -> DataFrame:
-    prepare_streaming(spark)
-    return stream_table(spark, root, name)
-
-
-# --- daily active devices -------------------------------------------------
-
-DAU_SCHEMA = T.StructType(
-    [f for f in SCHEMAS["launch_log"].fields]
-    + [T.StructField("log_date", T.DateType()), T.StructField("log_hour", T.StringType())]
+from storepulse.streaming.daily_devices import (
+    DAU_SCHEMA,
+    dau_job,
+    dau_table,
+    first_launch_updates,
+    start_dau_job,
+    stream_daily_dedup,
 )
-
-
-def dau_table(path: str) -> KeyedTable:
-    """Daily-active-device table: per (mid, log_date) the smallest (ts, seq)."""
-    return KeyedTable(path, DAU_SCHEMA, ["mid", "log_date"], ["ts", "seq"], largest=False, partition_by=["log_date"])
-
-
-def first_launch_updates(launches: DataFrame, tz: str = "UTC", watermark: str = "10 minutes") -> DataFrame:
-    """Streaming earliest launch per (device, day).
-
-    State is keyed by (mid, log_date) and by the arrival day, and is evicted
-    once the arrival watermark passes that day, so it stays bounded however
-    long the stream runs.  A launch arriving days late starts a new state
-    entry and its row is emitted again; the table keeps the earliest.  Device
-    clocks never drive the watermark, so a skewed clock cannot make other
-    launches look late.
-    """
-    rows = launches.where(F.col("mid").isNotNull() & F.col("ts").isNotNull()).withColumns(
-        epoch_date_hour("ts", tz)
-    )
-    rest = [c for c in LAUNCH_COLUMNS if c not in ("mid", "log_date", "ts", "seq")]
-    agg = (
-        rows.withWatermark("arrival_ts", watermark)
-        .groupBy("mid", "log_date", F.window("arrival_ts", "1 day"))
-        .agg(F.min(F.struct("ts", "seq", *rest)).alias("f"))
-    )
-    return agg.select("mid", "log_date", *[F.col("f")[c].alias(c) for c in ["ts", "seq", *rest]])
-
-
-def start_dau_job(
-    launches: DataFrame, out: str, checkpoint: str, tz: str = "UTC",
-    trigger: Trigger | None = None,
-) -> StreamingQuery:
-    """Launch stream -> daily-active-device table (3-second micro-batches)."""
-    table = dau_table(out)
-    updates = first_launch_updates(launches, tz)
-    return (
-        updates.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda df, batch_id: table.write(df, batch_id))
-        .trigger(**(trigger or {"processingTime": "3 seconds"}))
-        .start()
-    )
-
-
-def dau_job(spark: SparkSession, root: str, out: str | None = None, tz: str = "UTC") -> DataFrame:
-    """Run the DAU stream over ``launch_log`` and return the stored table."""
-    out = out or fresh_dir(spark, "dau")
-    _run(start_dau_job(_stream(spark, root, "launch_log"), out, out + "_checkpoint", tz, DRAIN))
-    return dau_table(out).read(spark).select(*LAUNCH_COLUMNS)
-
-
-def stream_daily_dedup(spark: SparkSession, root: str, out: str | None = None, tz: str = "UTC") -> DataFrame:
-    """Streaming per-day device dedup; the earliest launch per (device, day)."""
-    return dau_job(spark, root, out, tz).select("mid", "log_date", "log_hour", "ts", "seq")
-
-
-# --- order fact table -----------------------------------------------------
-
-ORDER_FACT_SCHEMA = T.StructType(
-    [T.StructField(n, T.StringType()) for n in ORDER_FIELDS if n != "total_amount"]
-    + [
-        T.StructField("total_amount", T.DecimalType(18, 2)),
-        T.StructField("arrival_ts", T.TimestampType()),
-        T.StructField("seq", T.LongType()),
-        T.StructField("create_date", T.DateType()),
-        T.StructField("create_hour", T.StringType()),
-        T.StructField("reject_reason", T.StringType()),
-    ]
+from storepulse.streaming.fanout import (
+    cdc_fanout_job,
+    fanout_messages,
+    parsed_topic_stream,
+    start_cdc_fanout_job,
+    start_preview,
+    start_quarantine,
 )
-ORDER_FACT_COLUMNS = [*ORDER_FIELDS, "arrival_ts", "seq", "create_date", "create_hour"]
-
-
-def order_table(path: str) -> KeyedTable:
-    """Order fact table: per id the largest seq; invalid versions are kept as
-    tombstones so a later invalid version hides an earlier valid one."""
-    return KeyedTable(path, ORDER_FACT_SCHEMA, ["id"], ["seq"], largest=True, partition_by=["create_date"])
-
-
-def order_fact_batch(orders: DataFrame) -> DataFrame:
-    """Typed, masked order rows with a rejection reason (null when valid)."""
-    reason = order_rejection(orders)
-    ok = reason.isNull()
-    return orders.select(
-        *[F.col(n) for n in ORDER_FIELDS if n not in ("total_amount", "consignee_tel")],
-        mask_phone("consignee_tel").alias("consignee_tel"),
-        money_from_text("total_amount").alias("total_amount"),
-        "arrival_ts",
-        "seq",
-        F.when(ok, F.to_date(F.col("create_time").substr(1, 10))).alias("create_date"),
-        F.when(ok, F.col("create_time").substr(12, 2)).alias("create_hour"),
-        reason.alias("reject_reason"),
-    )
-
-
-def _write_orders(table: KeyedTable, raw: DataFrame, batch_id: int) -> None:
-    batch = latest_by_key(raw, ["id"], ["seq"])
-    facts = order_fact_batch(batch).persist()
-    try:
-        table.write(facts, batch_id)
-        (
-            raw.join(facts.where(F.col("reject_reason").isNotNull()).select("id", "seq", "reject_reason"), ["id", "seq"])
-            .dropDuplicates(["seq"])
-            .withColumn("batch_id", F.lit(batch_id).cast("long"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(table.path + "_quarantine")
-        )
-    finally:
-        facts.unpersist()
-
-
-def start_gmv_job(orders: DataFrame, out: str, checkpoint: str, trigger: Trigger | None = None) -> StreamingQuery:
-    """Order stream -> order fact table (3-second micro-batches)."""
-    table = order_table(out)
-    return (
-        orders.writeStream.option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda df, batch_id: _write_orders(table, df, batch_id))
-        .trigger(**(trigger or {"processingTime": "3 seconds"}))
-        .start()
-    )
-
-
-def read_order_facts(spark: SparkSession, out: str) -> DataFrame:
-    """Current valid orders of the fact table."""
-    current = order_table(out).read(spark)
-    return current.where(F.col("reject_reason").isNull()).select(
-        *[F.col(c) for c in ORDER_FIELDS], "arrival_ts", "seq", "create_date", "create_hour"
-    )
-
-
-def gmv_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Run the order stream over ``order_info`` and return the fact table."""
-    out = out or fresh_dir(spark, "orders")
-    _run(start_gmv_job(_stream(spark, root, "order_info"), out, out + "_checkpoint", DRAIN))
-    return read_order_facts(spark, out)
-
-
-# --- user dimension -------------------------------------------------------
-
-
-def user_table(path: str) -> KeyedTable:
-    """Current-user table: per id the largest seq, whole row replaced."""
-    return KeyedTable(path, SCHEMAS["user_info"], ["id"], ["seq"], largest=True)
-
-
-def start_user_dimension_job(users: DataFrame, out: str, checkpoint: str, trigger: Trigger | None = None) -> StreamingQuery:
-    """User change stream -> current-user table (3-second micro-batches)."""
-    table = user_table(out)
-    return (
-        users.writeStream.option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda df, batch_id: table.write(latest_by_key(df, ["id"], ["seq"]), batch_id))
-        .trigger(**(trigger or {"processingTime": "3 seconds"}))
-        .start()
-    )
-
-
-def user_dimension_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Run the user stream over ``user_info`` and return the current users."""
-    out = out or fresh_dir(spark, "users")
-    _run(start_user_dimension_job(_stream(spark, root, "user_info"), out, out + "_checkpoint", DRAIN))
-    return user_table(out).read(spark)
-
-
-# --- wide sale table ------------------------------------------------------
-
-SALE_SCHEMA = T.StructType(
-    [
-        T.StructField("order_detail_id", T.StringType()),
-        T.StructField("order_id", T.StringType()),
-        T.StructField("order_status", T.StringType()),
-        T.StructField("create_time", T.StringType()),
-        T.StructField("user_id", T.StringType()),
-        T.StructField("sku_id", T.StringType()),
-        T.StructField("user_gender", T.StringType()),
-        T.StructField("user_age", T.IntegerType()),
-        T.StructField("user_level", T.StringType()),
-        T.StructField("sku_price", T.DoubleType()),
-        T.StructField("sku_name", T.StringType()),
-        T.StructField("dt", T.DateType()),
-        T.StructField("user_matched", T.BooleanType()),
-        T.StructField("line_seq", T.LongType()),
-        T.StructField("order_seq", T.LongType()),
-    ]
+from storepulse.streaming.orders import (
+    ORDER_FACT_COLUMNS,
+    ORDER_FACT_SCHEMA,
+    SALE_SCHEMA,
+    enrich_as_of,
+    gmv_job,
+    interval_join,
+    order_fact_batch,
+    order_table,
+    read_order_facts,
+    sale_detail_job,
+    sale_table,
+    start_gmv_job,
+    start_sale_detail_job,
+    start_user_dimension_job,
+    user_dimension_job,
+    user_table,
 )
-
-
-def sale_table(path: str) -> KeyedTable:
-    """Wide sale table keyed by line id; a line delivered twice is one row."""
-    return KeyedTable(
-        path, SALE_SCHEMA, ["order_detail_id"], ["line_seq", "order_seq"], largest=True, partition_by=["dt"]
-    )
-
-
-def interval_join(orders: DataFrame, lines: DataFrame, watermark: str = "5 minutes") -> DataFrame:
-    """Stream-stream join of lines to orders that arrived close together:
-    the line from 100 s before to 20 s after its order, both inclusive.
-    Watermarks on both arrival times let Spark drop join state."""
-    o = orders.withWatermark("arrival_ts", watermark).select(
-        F.col("id").alias("o_id"), "order_status", "create_time", "user_id",
-        F.col("arrival_ts").alias("o_ts"), F.col("seq").alias("order_seq"),
-    )
-    l = lines.withWatermark("arrival_ts", watermark).select(
-        F.col("id").alias("order_detail_id"), "order_id", "sku_id", "sku_name",
-        money_from_text("order_price").cast("double").alias("sku_price"),
-        F.col("arrival_ts").alias("l_ts"), F.col("seq").alias("line_seq"),
-    )
-    cond = (
-        (F.col("order_id") == F.col("o_id"))
-        & (F.col("l_ts") >= F.col("o_ts") - F.expr(f"INTERVAL {JOIN_BEFORE_S} SECONDS"))
-        & (F.col("l_ts") <= F.col("o_ts") + F.expr(f"INTERVAL {JOIN_AFTER_S} SECONDS"))
-    )
-    return l.join(o, cond, "inner").withColumn("dt", F.to_date(F.col("create_time").substr(1, 10)))
-
-
-def enrich_as_of(pairs: DataFrame, user_versions: DataFrame, as_of: str = AS_OF) -> DataFrame:
-    """Attach the buyer version current when the later of order and line
-    arrived: the largest seq among versions that arrived by then."""
-    # Only versions of this batch's buyers are needed; the semi join on the
-    # batch's distinct user ids lets adaptive execution broadcast that small
-    # key set, once its runtime size is known, instead of shuffling users.
-    buyers_in_batch = pairs.select(F.col("user_id").alias("id")).where(F.col("id").isNotNull()).distinct()
-    u = user_versions.join(buyers_in_batch, "id", "left_semi").select(
-        F.col("id").alias("_uid"), F.col("arrival_ts").alias("_u_ts"), F.col("seq").alias("_u_seq"),
-        "gender", "user_level", "birthday",
-    )
-    seen_by = F.greatest("o_ts", "l_ts")
-    joined = pairs.join(u, (pairs["user_id"] == u["_uid"]) & (u["_u_ts"] <= seen_by), "left")
-    keys = ["order_detail_id", "line_seq", "order_seq"]
-    carried = [c for c in pairs.columns if c not in keys]
-    best = joined.groupBy(*keys).agg(
-        F.max(F.struct("_u_seq", "_uid", "gender", "user_level", "birthday")).alias("u"),
-        *[F.first(c).alias(c) for c in carried],
-    )
-    version = best.select(
-        *keys, *carried, F.col("u._uid").alias("_uid"), F.col("u.gender").alias("user_gender"),
-        F.col("u.user_level").alias("user_level"), F.col("u.birthday").alias("_birthday"),
-    )
-    matched = F.col("_uid").isNotNull()
-    return version.select(
-        *keys, *carried, "user_gender", "user_level",
-        F.when(matched, F.coalesce(age_years("_birthday", as_of), F.lit(0))).otherwise(F.lit(0)).alias("user_age"),
-        matched.alias("user_matched"),
-    )
-
-
-def _write_sales(table: KeyedTable, pairs: DataFrame, batch_id: int, users_loader, as_of: str) -> None:
-    enriched = enrich_as_of(pairs, users_loader(), as_of)
-    table.write(enriched.select(*SALE_SCHEMA.names), batch_id)
-
-
-def _quarantine(stream: DataFrame, reason, out: str, checkpoint: str, trigger: Trigger) -> StreamingQuery:
-    bad = stream.withColumn("reason", reason).where(F.col("reason").isNotNull())
-    return (
-        bad.writeStream.format("parquet")
-        .option("path", out)
-        .option("checkpointLocation", checkpoint)
-        .trigger(**trigger)
-        .start()
-    )
-
-
-def start_sale_detail_job(
-    orders: DataFrame, lines: DataFrame, users_loader, out: str, checkpoint: str,
-    as_of: str = AS_OF, trigger: Trigger | None = None,
-) -> list[StreamingQuery]:
-    """Order and line streams + the user table -> wide sale table.
-
-    ``users_loader`` returns the user versions and is called for every
-    micro-batch, so buyer details follow the changing user table.  Orders
-    without a valid creation time and lines without a plain decimal price
-    are quarantined.
-    """
-    trig = trigger or {"processingTime": "3 seconds"}
-    table = sale_table(out)
-    good_orders = orders.where(is_valid_datetime_text("create_time"))
-    good_lines = lines.where(plain_decimal_text("order_price"))
-    main = (
-        interval_join(good_orders, good_lines)
-        .writeStream.option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda df, batch_id: _write_sales(table, df, batch_id, users_loader, as_of))
-        .trigger(**trig)
-        .start()
-    )
-    bad_orders = _quarantine(
-        orders, F.when(~is_valid_datetime_text("create_time"), F.lit("create_time is not yyyy-MM-dd HH:mm:ss")),
-        out + "_quarantine_orders", checkpoint + "_orders", trig,
-    )
-    bad_lines = _quarantine(
-        lines, F.when(~plain_decimal_text("order_price"), F.lit("order_price is not a plain decimal")),
-        out + "_quarantine_lines", checkpoint + "_lines", trig,
-    )
-    return [main, bad_orders, bad_lines]
-
-
-def sale_detail_job(spark: SparkSession, root: str, out: str | None = None, as_of: str = AS_OF) -> DataFrame:
-    """Run the sale streams over the order tables and return the wide table."""
-    out = out or fresh_dir(spark, "sales")
-    queries = start_sale_detail_job(
-        _stream(spark, root, "order_info"),
-        _stream(spark, root, "order_detail"),
-        lambda: read_table(spark, root, "user_info"),
-        out, out + "_checkpoint", as_of, DRAIN,
-    )
-    for q in queries:
-        _run(q)
-    return sale_table(out).read(spark).select(*SALE_COLUMNS)
-
-
-# --- coupon alerts --------------------------------------------------------
-
-ALERT_SCHEMA = T.StructType(
-    [
-        T.StructField("collection", T.StringType()),
-        T.StructField("doc_id", T.StringType()),
-        T.StructField("mid", T.StringType()),
-        T.StructField("minute", T.LongType()),
-        T.StructField("ts", T.LongType()),
-        T.StructField("uids", T.ArrayType(T.StringType())),
-        T.StructField("item_ids", T.ArrayType(T.StringType())),
-        T.StructField("events", T.ArrayType(T.StringType())),
-    ]
-)
-
-
-def alert_table(path: str) -> KeyedTable:
-    """Alerts in one collection per alert date, keyed by device and minute;
-    the latest window of a minute wins."""
-    return KeyedTable(path, ALERT_SCHEMA, ["mid", "minute"], ["ts"], largest=True, partition_by=["collection"])
-
-
-ON_TIME_S = 10  # actions count when they arrive at most 10 s after their timestamp
-
-ACTION_STORE_SCHEMA = T.StructType(
-    [
-        T.StructField("mid", T.StringType()),
-        T.StructField("uid", T.StringType()),
-        T.StructField("evid", T.StringType()),
-        T.StructField("itemid", T.StringType()),
-        T.StructField("ts", T.LongType()),
-        T.StructField("seq", T.LongType()),
-        T.StructField("batch_id", T.LongType()),
-    ]
-)
-PROGRESS_SCHEMA = T.StructType(
-    [
-        T.StructField("min_ts", T.LongType()),
-        T.StructField("max_ts", T.LongType()),
-        T.StructField("batch_id", T.LongType()),
-    ]
-)
-
-
-def on_time_actions(actions: DataFrame, max_delay_s: int = ON_TIME_S) -> DataFrame:
-    """Actions with a device, a timestamp, and an arrival no earlier than the
-    timestamp and at most ``max_delay_s`` after it; wrong clocks and late
-    deliveries are left out."""
-    return actions.where(
-        F.col("mid").isNotNull()
-        & F.col("ts").isNotNull()
-        & (F.unix_millis("arrival_ts") >= F.col("ts"))
-        & (F.unix_millis("arrival_ts") <= F.col("ts") + max_delay_s * 1000)
-    )
-
-
-class CouponAlertSink:
-    """Incremental window evaluation for the alert stream.
-
-    Every micro-batch appends its on-time actions to an action store (one
-    ``batch_id`` folder per batch) and records its timestamp range.  The
-    event-time watermark is the largest timestamp seen so far minus the
-    on-time delay: no on-time action older than that can still arrive.  The
-    batch then evaluates exactly the windows whose end passed the watermark
-    since the previous batch, with the same pane plan as the batch query,
-    reading only the store folders whose range overlaps those windows.  A
-    window is therefore judged once, when it can no longer change, and the
-    state is the store itself: bounded by retention, on shared storage, and
-    rebuilt identically when a batch is replayed.
-    """
-
-    def __init__(self, out: str, max_delay_s: int = ON_TIME_S):
-        self.table = alert_table(out)
-        self.store = out + "_actions"
-        self.progress = out + "_progress"
-        self.delay_ms = max_delay_s * 1000
-
-    def _write(self, df: DataFrame, path: str) -> None:
-        (
-            df.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(path)
-        )
-
-    def _read(self, spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-        try:
-            return spark.read.schema(schema).parquet(path)
-        except Exception as err:
-            if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-                raise
-            return spark.createDataFrame([], schema)
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        acts = on_time_actions(batch, self.delay_ms // 1000).select(
-            "mid", "uid", "evid", "itemid", "ts", "seq", F.lit(batch_id).cast("long").alias("batch_id")
-        )
-        self._write(acts, self.store)
-        stored = self._read(spark, self.store, ACTION_STORE_SCHEMA).where(F.col("batch_id") == batch_id)
-        rng = stored.agg(F.min("ts").alias("min_ts"), F.max("ts").alias("max_ts"))
-        self._write(rng.withColumn("batch_id", F.lit(batch_id).cast("long")), self.progress)
-        progress = self._read(spark, self.progress, PROGRESS_SCHEMA).where(F.col("batch_id") <= batch_id)
-        marks = progress.agg(
-            F.max(F.when(F.col("batch_id") < batch_id, F.col("max_ts"))).alias("before"),
-            F.max("max_ts").alias("now"),
-        ).first()
-        if marks is None or marks["now"] is None:
-            return
-        until = marks["now"] - self.delay_ms
-        after = None if marks["before"] is None else marks["before"] - self.delay_ms
-        if after is not None and until <= after:
-            return
-        lo = None if after is None else after - alert_plan_window_ms()
-        wanted = progress.where(F.col("min_ts") < until)
-        if lo is not None:
-            wanted = wanted.where(F.col("max_ts") >= lo)
-        batches = [r["batch_id"] for r in wanted.select("batch_id").collect()]
-        events = self._read(spark, self.store, ACTION_STORE_SCHEMA).where(
-            F.col("batch_id").isin(batches) & (F.col("ts") < until)
-        )
-        if lo is not None:
-            events = events.where(F.col("ts") >= lo)
-        alerts = alert_plan.window_alerts(events, after, until)
-        kept = alert_plan.with_alert_keys(alert_plan.throttle_per_minute(alerts))
-        self.table.write(kept, batch_id)
-
-    def flush(self, spark: SparkSession) -> None:
-        """End of input: judge the windows still open at the last watermark,
-        as if the watermark moved past every stored action.  Meant for a
-        finite replay; a live stream never ends and never needs it."""
-        progress = self._read(spark, self.progress, PROGRESS_SCHEMA)
-        last = progress.agg(F.max("max_ts").alias("m"), F.max("batch_id").alias("b")).first()
-        if last is None or last["m"] is None:
-            return
-        after = last["m"] - self.delay_ms
-        lo = after - alert_plan_window_ms()
-        batches = [r["batch_id"] for r in progress.where(F.col("max_ts") >= lo).select("batch_id").collect()]
-        events = self._read(spark, self.store, ACTION_STORE_SCHEMA).where(
-            F.col("batch_id").isin(batches) & (F.col("ts") >= lo)
-        )
-        alerts = alert_plan.window_alerts(events, after, None)
-        kept = alert_plan.with_alert_keys(alert_plan.throttle_per_minute(alerts))
-        # Stored under a batch id no micro-batch uses, one per end point.
-        self.table.write(kept, -1 - last["b"])
-
-
-def alert_plan_window_ms() -> int:
-    from storepulse.operators.panes import WINDOW_MS
-
-    return WINDOW_MS
-
-
-def start_coupon_alert_job(actions: DataFrame, out: str, checkpoint: str, trigger: Trigger | None = None) -> StreamingQuery:
-    """Action stream -> throttled coupon alerts (5-second micro-batches)."""
-    return (
-        actions.writeStream.option("checkpointLocation", checkpoint)
-        .foreachBatch(CouponAlertSink(out))
-        .trigger(**(trigger or {"processingTime": "5 seconds"}))
-        .start()
-    )
-
-
-def coupon_alert_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Run the alert stream over ``action_log`` and return the stored alerts.
-
-    The replay drains the table, then flushes: windows still open when the
-    input ended are judged as a live stream would judge them once later
-    actions move the watermark past them.
-    """
-    out = out or fresh_dir(spark, "alerts")
-    _run(start_coupon_alert_job(_stream(spark, root, "action_log"), out, out + "_checkpoint", DRAIN))
-    CouponAlertSink(out).flush(spark)
-    return alert_table(out).read(spark).select("mid", "ts", "uids", "item_ids", "events")
-
-
-# --- change-log fan-out ---------------------------------------------------
-
-
-def fanout_messages(entries: DataFrame, database: str = "shop", route_all_updates: bool = False) -> DataFrame:
-    """Change-log stream -> routed flat JSON messages; copies of one entry
-    are dropped within the arrival watermark."""
-    distinct = entries.withWatermark("arrival_ts", "10 minutes").dropDuplicatesWithinWatermark(["seq"])
-    return cdc_plan.as_messages(cdc_plan.routed_rows(distinct, database, route_all_updates))
-
-
-def start_cdc_fanout_job(
-    entries: DataFrame, out: str, checkpoint: str, database: str = "shop",
-    route_all_updates: bool = False, kafka_servers: str | None = None, trigger: Trigger | None = None,
-) -> StreamingQuery:
-    """Publish routed rows: to broker topics when ``kafka_servers`` is given,
-    else to one folder per topic through the exactly-once file sink."""
-    messages = fanout_messages(entries, database, route_all_updates)
-    trig = trigger or {"processingTime": "3 seconds"}
-    if kafka_servers:
-        return (
-            messages.select("topic", "value")
-            .writeStream.format("kafka")
-            .option("kafka.bootstrap.servers", kafka_servers)
-            .option("checkpointLocation", checkpoint)
-            .trigger(**trig)
-            .start()
-        )
-    return (
-        messages.writeStream.format("parquet")
-        .partitionBy("topic")
-        .option("path", out)
-        .option("checkpointLocation", checkpoint)
-        .trigger(**trig)
-        .start()
-    )
-
-
-def cdc_fanout_job(
-    spark: SparkSession, root: str, out: str | None = None, database: str = "shop",
-    route_all_updates: bool = False,
-) -> DataFrame:
-    """Run the fan-out over ``change_log`` and return the published messages."""
-    out = out or fresh_dir(spark, "fanout")
-    _run(start_cdc_fanout_job(_stream(spark, root, "change_log"), out, out + "_checkpoint",
-                              database, route_all_updates, None, DRAIN))
-    return spark.read.parquet(out).select("topic", "value", "arrival_ts", "seq", "row_index")
-
-
-# Reference SQL (DuckDB, over the raw tables) for what each job stores.
-
-STREAM_DAILY_DEDUP_SQL = """
-WITH launches AS (
-  SELECT *, CAST(epoch_ms(ts) AS DATE) AS log_date, strftime(epoch_ms(ts), '%H') AS log_hour
-  FROM launch_log WHERE mid IS NOT NULL AND ts IS NOT NULL
-)
-SELECT mid, log_date, log_hour, ts, seq FROM launches
-QUALIFY row_number() OVER (PARTITION BY mid, log_date ORDER BY ts, seq) = 1
-"""
-
-GMV_JOB_SQL = """
-WITH latest AS (
-  SELECT * FROM order_info QUALIFY row_number() OVER (PARTITION BY id ORDER BY seq DESC) = 1
-)
-SELECT id, province_id, consignee, order_comment,
-       CASE WHEN length(consignee_tel) >= 11
-            THEN substr(consignee_tel, 1, 3) || '*****' || substr(consignee_tel, 9, 3) END AS consignee_tel,
-       order_status, payment_way, user_id, img_url,
-       CAST(trim(total_amount) AS DECIMAL(18,2)) AS total_amount,
-       expire_time, delivery_address, create_time, operate_time, tracking_no, parent_order_id,
-       out_trade_no, trade_body, arrival_ts, seq,
-       CAST(substr(create_time, 1, 10) AS DATE) AS create_date, substr(create_time, 12, 2) AS create_hour
-FROM latest
-WHERE regexp_full_match(trim(total_amount), '-?[0-9]+(\\.[0-9]+)?')
-  AND regexp_full_match(create_time, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
-  AND try_strptime(create_time, '%Y-%m-%d %H:%M:%S') IS NOT NULL
-"""
-
-SALE_DETAIL_JOB_SQL = """
-WITH orders AS (
-  SELECT *, CAST(substr(create_time, 1, 10) AS DATE) AS dt FROM (
-    SELECT * FROM order_info QUALIFY row_number() OVER (PARTITION BY id ORDER BY seq DESC) = 1)
-  WHERE regexp_full_match(create_time, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
-    AND try_strptime(create_time, '%Y-%m-%d %H:%M:%S') IS NOT NULL
-),
-lines AS (
-  SELECT *, CAST(trim(order_price) AS DECIMAL(18,2)) AS price FROM (
-    SELECT * FROM order_detail QUALIFY row_number() OVER (PARTITION BY id ORDER BY seq DESC) = 1)
-  WHERE regexp_full_match(trim(order_price), '-?[0-9]+(\\.[0-9]+)?')
-),
-pairs AS (
-  SELECT l.id AS order_detail_id, o.id AS order_id, o.order_status, o.create_time, o.user_id,
-         l.sku_id, CAST(l.price AS DOUBLE) AS sku_price, l.sku_name, o.dt,
-         greatest(o.arrival_ts, l.arrival_ts) AS seen_by
-  FROM lines l JOIN orders o ON l.order_id = o.id
-  WHERE l.arrival_ts >= o.arrival_ts - INTERVAL 100 SECOND
-    AND l.arrival_ts <= o.arrival_ts + INTERVAL 20 SECOND
-),
-versions AS (
-  SELECT p.order_detail_id, u.id AS uid, u.gender, u.user_level, u.birthday,
-         row_number() OVER (PARTITION BY p.order_detail_id ORDER BY u.seq DESC) AS rn
-  FROM pairs p JOIN user_info u ON u.id = p.user_id AND u.arrival_ts <= p.seen_by
-),
-buyer AS (SELECT * FROM versions WHERE rn = 1)
-SELECT p.order_detail_id, p.order_id, p.order_status, p.create_time, p.user_id, p.sku_id,
-       b.gender AS user_gender,
-       CAST(coalesce(CASE WHEN regexp_full_match(b.birthday, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
-                           AND try_strptime(b.birthday, '%Y-%m-%d') IS NOT NULL
-                      THEN datediff('day', CAST(b.birthday AS DATE), DATE '2026-03-15') // 365 END, 0)
-            AS INTEGER) AS user_age,
-       b.user_level, p.sku_price, p.sku_name, p.dt, b.uid IS NOT NULL AS user_matched
-FROM pairs p LEFT JOIN buyer b ON p.order_detail_id = b.order_detail_id
-"""
-
-
-# --- raw topics and previews ----------------------------------------------
-
-
-def parsed_topic_stream(messages: DataFrame, topic: str, tz: str = "UTC") -> tuple[DataFrame, DataFrame]:
-    """Typed rows and quarantine rows of one topic of a raw message stream.
-
-    Copies of one (topic, partition, offset) are dropped within an arrival
-    watermark.  The typed rows feed the jobs above (for instance
-    ``start_dau_job(parsed_topic_stream(msgs, "shop_startup")[0], ...)``).
-    """
-    from storepulse.plans import ingest
-
-    distinct = messages.withWatermark("arrival_ts", "10 minutes").dropDuplicatesWithinWatermark(
-        ["topic", "partition_id", "msg_offset"]
-    )
-    judged = ingest.judge(distinct, topic)
-    return ingest.accepted(judged, topic, tz).select(*ingest.OUTPUT_COLUMNS[topic]), ingest.rejected(judged)
-
-
-def start_quarantine(rejects: DataFrame, out: str, checkpoint: str, trigger: Trigger | None = None) -> StreamingQuery:
-    """Append rejected messages, with their reason, to a quarantine folder."""
-    return (
-        rejects.writeStream.format("parquet")
-        .option("path", out)
-        .option("checkpointLocation", checkpoint)
-        .trigger(**(trigger or {"processingTime": "3 seconds"}))
-        .start()
-    )
-
-
-def start_preview(stream: DataFrame, n: int = 10, trigger: Trigger | None = None) -> StreamingQuery:
-    """Print the first ``n`` rows of every micro-batch, for inspection."""
-    return (
-        stream.writeStream.format("console")
-        .option("numRows", str(n))
-        .option("truncate", "false")
-        .trigger(**(trigger or {"processingTime": "5 seconds"}))
-        .start()
-    )
+from storepulse.streaming.reference_sql import GMV_JOB_SQL, SALE_DETAIL_JOB_SQL, STREAM_DAILY_DEDUP_SQL
+
+__all__ = [
+    "ACTION_STORE_SCHEMA", "ALERT_SCHEMA", "DAU_SCHEMA", "DRAIN", "GMV_JOB_SQL", "ON_TIME_S",
+    "ORDER_FACT_COLUMNS", "ORDER_FACT_SCHEMA", "SALE_DETAIL_JOB_SQL", "SALE_SCHEMA",
+    "STREAM_DAILY_DEDUP_SQL", "CouponAlertSink", "Trigger", "alert_table", "cdc_fanout_job",
+    "coupon_alert_job", "dau_job", "dau_table", "enrich_as_of", "fanout_messages",
+    "first_launch_updates", "gmv_job", "interval_join", "on_time_actions", "order_fact_batch",
+    "order_table", "parsed_topic_stream", "read_order_facts", "run_to_end", "sale_detail_job",
+    "sale_table", "start_cdc_fanout_job", "start_coupon_alert_job", "start_dau_job",
+    "start_gmv_job", "start_preview", "start_quarantine", "start_sale_detail_job",
+    "start_user_dimension_job", "stream_daily_dedup", "table_stream", "user_dimension_job",
+    "user_table",
+]
