@@ -33,8 +33,12 @@ class KeyedTable:
         order: Sequence[str],
         largest: bool = True,
         partition_by: Sequence[str] = (),
+        missing_key: dict[str, F.Column] | None = None,
     ):
         self.path = path.rstrip("/")
+        # Optional replacement for a null key column, e.g. one derived from
+        # the row's source position, so a replayed row gets the same key.
+        self.missing_key = dict(missing_key or {})
         self.schema = schema
         self.keys = list(keys)
         self.order = list(order)
@@ -50,8 +54,14 @@ class KeyedTable:
         parts = [self.schema[p] for p in self.partition_by]
         return T.StructType(fields + parts + [T.StructField(BATCH, T.LongType())])
 
+    def _fill_keys(self, df: DataFrame) -> DataFrame:
+        for key, derived in self.missing_key.items():
+            df = df.withColumn(key, F.coalesce(F.col(key), derived))
+        return df
+
     def write(self, df: DataFrame, batch_id: int) -> None:
         """Store one batch; rows with a null key go to the rejects table."""
+        df = self._fill_keys(df)
         key_ok = F.lit(True)
         for k in self.keys:
             key_ok = key_ok & F.col(k).isNotNull()
@@ -80,6 +90,7 @@ class KeyedTable:
 
     def write_many(self, df: DataFrame, batch_col: str) -> None:
         """Store several batches at once; ``batch_col`` names each row's batch."""
+        df = self._fill_keys(df)
         key_ok = F.lit(True)
         for k in self.keys:
             key_ok = key_ok & F.col(k).isNotNull()
@@ -121,6 +132,8 @@ class KeyedTable:
 
     def compact(self, spark: SparkSession, target: str) -> "KeyedTable":
         """Write the resolved table as batch 0 of a new folder and return it."""
-        table = KeyedTable(target, self.schema, self.keys, self.order, self.largest, self.partition_by)
+        table = KeyedTable(
+            target, self.schema, self.keys, self.order, self.largest, self.partition_by, self.missing_key
+        )
         table.write(self.read(spark), 0)
         return table

@@ -89,6 +89,8 @@ def dau_stage_counts(spark: SparkSession, root: str, tz: str = "UTC") -> DataFra
     """Per arrival day: launches received, launches of (device, date) keys not
     seen in an earlier arrival day, and the number of such new keys."""
     rows = launches(spark, root, tz).withColumn("batch_date", F.to_date("arrival_ts"))
+    # count_distinct aggregates in two levels, so even a device-day holding a
+    # large share of all launches is never gathered as one set.
     per_batch_key = rows.groupBy("mid", "log_date", "batch_date").agg(
         F.count_distinct("seq").alias("n")
     )

@@ -56,3 +56,18 @@ def test_date_filter_prunes_the_stored_dau_table(spark, small, tmp_path):
     assert "PartitionFilters: [isnotnull(log_date" in text and "2026-03-08" in text
     assert day.count() == activity.dau_first_launch(spark, small).where(
         F.col("log_date") == F.lit(dt.date(2026, 3, 8))).count()
+
+
+def _before_first_exchange(text: str) -> str:
+    lines = text.splitlines()
+    exchange = max(i for i, line in enumerate(lines) if "Exchange hashpartitioning" in line)
+    return "\n".join(lines[exchange:])
+
+
+def test_hot_keys_are_reduced_before_the_shuffle(spark, small):
+    # Per-key reductions run a partial step on the map side, so a key holding
+    # a third of the rows sends at most one row per map task.
+    first = plan_text(activity.dau_first_launch(spark, small))
+    assert "WindowGroupLimit" in _before_first_exchange(first) and "Partial" in first
+    panes = plan_text(alerts.sliding_window(spark, small))
+    assert "partial_count" in _before_first_exchange(panes) or "partial_" in _before_first_exchange(panes)
