@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from storepulse.session import shared_root
+
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
 
@@ -30,6 +32,7 @@ def global_rank(df: DataFrame, order: Sequence[Column], name: str = "rank") -> D
     within the partition).  Only one count per partition reaches a single
     task, never the rows themselves.
     """
+    shared_root(df.sparkSession)
     ordered = df.orderBy(*order).withColumn("_pos", F.monotonically_increasing_id())
     ordered = ordered.withColumn("_part", F.shiftright("_pos", _ROW_BITS)).checkpoint()
     sizes = ordered.groupBy("_part").agg(F.count("*").alias("_n"))

@@ -42,18 +42,21 @@ def prepare_streaming(spark: SparkSession) -> SparkSession:
 def shared_root(spark: SparkSession) -> str:
     """Folder shared by all executors: ``spark.checkpoint.dir`` of the session.
 
-    A local-mode session without that setting gets one scratch folder per
-    SparkContext, which is also registered as its checkpoint folder.  A
+    A folder chosen with ``SparkContext.setCheckpointDir`` counts as well.  A
+    local-mode session with neither gets one scratch folder per SparkContext,
+    which is also registered as its checkpoint folder.  A
     cluster session without it is an error: a machine-local folder would not
     survive the loss of an executor.
     """
-    conf = spark.sparkContext.getConf()
-    configured = conf.get("spark.checkpoint.dir", None) or spark.conf.get(
+    sc = spark.sparkContext
+    configured = sc.getConf().get("spark.checkpoint.dir", None) or spark.conf.get(
         "spark.checkpoint.dir", None
     )
     if configured:
         return configured.rstrip("/")
-    sc = spark.sparkContext
+    chosen = sc.getCheckpointDir()
+    if chosen:
+        return chosen.rstrip("/")
     key = id(sc)
     if key not in _LOCAL_SCRATCH:
         if not sc.master.startswith("local"):
