@@ -130,6 +130,20 @@ class KeyedTable:
         pick = latest_by_key if self.largest else earliest_by_key
         return pick(rows, self.keys, order).select(*self.schema.names)
 
+    def read_partitions(self, spark: SparkSession, **values) -> DataFrame:
+        """The resolved rows of some partitions only, e.g. ``create_date=d``.
+
+        The partition filter is applied before keys are resolved, so only
+        those folders are read.  This is exact when a key never moves
+        between partitions (an order keeps its creation date).
+        """
+        rows = self.raw(spark)
+        for column, value in values.items():
+            rows = rows.where(F.col(column) == F.lit(value))
+        order = self.order + [BATCH]
+        pick = latest_by_key if self.largest else earliest_by_key
+        return pick(rows, self.keys, order).select(*self.schema.names)
+
     def compact(self, spark: SparkSession, target: str) -> "KeyedTable":
         """Write the resolved table as batch 0 of a new folder and return it."""
         table = KeyedTable(

@@ -11,6 +11,8 @@ row order.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -96,11 +98,24 @@ def sales_by_province(
     )
 
 
-def orders_on_date(spark: SparkSession, root: str, d: str = "2026-03-08") -> DataFrame:
-    """One day of the order fact table, selected by creation date."""
-    return valid_orders(spark, root).where(F.col("create_date") == F.to_date(F.lit(d))).select(
-        "id", "user_id", "order_status", "province_id", "create_time", "create_hour", "amount"
-    )
+def orders_on_date(
+    spark: SparkSession, root: str, d: str = "2026-03-08", table: str | None = None
+) -> DataFrame:
+    """One day of the order fact table, selected by creation date.
+
+    With ``table``, the stored order fact table written by the order stream
+    is read, and only that date's partition is scanned.
+    """
+    columns = ["id", "user_id", "order_status", "province_id", "create_time", "create_hour"]
+    day = dt.date.fromisoformat(d)
+    if table:
+        from storepulse.streaming.orders import order_table
+
+        facts = order_table(table).read_partitions(spark, create_date=day)
+        return facts.where(F.col("reject_reason").isNull()).select(
+            *columns, F.col("total_amount").alias("amount")
+        )
+    return valid_orders(spark, root).where(F.col("create_date") == F.lit(day)).select(*columns, "amount")
 
 
 def order_date_hour(spark: SparkSession, root: str) -> DataFrame:

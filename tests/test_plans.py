@@ -71,3 +71,14 @@ def test_hot_keys_are_reduced_before_the_shuffle(spark, small):
     assert "WindowGroupLimit" in _before_first_exchange(first) and "Partial" in first
     panes = plan_text(alerts.sliding_window(spark, small))
     assert "partial_count" in _before_first_exchange(panes) or "partial_" in _before_first_exchange(panes)
+
+
+def test_one_day_of_the_stored_order_table(spark, small, tmp_path):
+    from storepulse.streaming import jobs
+    from tests.conftest import assert_same_rows, rows_of_spark
+
+    out = str(tmp_path / "orders")
+    jobs.gmv_job(spark, small, out=out)
+    stored = revenue.orders_on_date(spark, small, table=out)
+    assert "PartitionFilters: [isnotnull(create_date" in plan_text(stored)
+    assert_same_rows(rows_of_spark(stored), rows_of_spark(revenue.orders_on_date(spark, small)))
