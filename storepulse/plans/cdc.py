@@ -4,8 +4,8 @@ A change entry holds the after-images of 1 to 5 changed rows as column-name
 to text maps.  Only ``ROWDATA`` entries carry rows.  Routing sends order
 inserts, order-line inserts and user inserts/updates of the shop database to
 three topics and drops everything else, deletes included.  The legacy
-routing reproduces the original client, which sent an UPDATE on any table
-to the user topic.
+routing, kept for consumers that still expect it, also sends an UPDATE on
+any other table to the user topic.
 """
 
 from __future__ import annotations
@@ -90,7 +90,7 @@ def cdc_route(spark: SparkSession, root: str) -> DataFrame:
 
 
 def cdc_route_legacy(spark: SparkSession, root: str) -> DataFrame:
-    """The original routing, in which any UPDATE goes to the user topic."""
+    """The legacy routing, in which an UPDATE on any table goes to the user topic."""
     return _route(spark, root, True)
 
 
