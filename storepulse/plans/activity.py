@@ -38,8 +38,22 @@ def dau_first_launch(spark: SparkSession, root: str, tz: str = "UTC") -> DataFra
     return first_launches(launches(spark, root, tz)).select(*LAUNCH_COLUMNS)
 
 
-def dau_total(spark: SparkSession, root: str, tz: str = "UTC") -> DataFrame:
-    """Distinct devices per local date.  Accounts do not matter."""
+def stored_first_launches(spark: SparkSession, table: str) -> DataFrame:
+    """The daily-active-device table written by the DAU stream: one row per
+    (device, day); a filter on ``log_date`` reads only that partition."""
+    from storepulse.streaming.daily_devices import dau_table
+
+    return dau_table(table).read(spark)
+
+
+def dau_total(spark: SparkSession, root: str, tz: str = "UTC", table: str | None = None) -> DataFrame:
+    """Distinct devices per local date.  Accounts do not matter.
+
+    With ``table`` (the stored DAU table, in the same ``tz``) this is a row
+    count per date partition.
+    """
+    if table:
+        return stored_first_launches(spark, table).groupBy("log_date").agg(F.count("*").alias("dau"))
     return (
         launches(spark, root, tz)
         .groupBy("log_date")
@@ -47,8 +61,12 @@ def dau_total(spark: SparkSession, root: str, tz: str = "UTC") -> DataFrame:
     )
 
 
-def dau_hourly(spark: SparkSession, root: str, tz: str = "UTC") -> DataFrame:
+def dau_hourly(spark: SparkSession, root: str, tz: str = "UTC", table: str | None = None) -> DataFrame:
     """Devices per (date, hour of their first launch that date)."""
+    if table:
+        return stored_first_launches(spark, table).groupBy("log_date", "log_hour").agg(
+            F.count("*").alias("dau")
+        )
     first = launches(spark, root, tz).groupBy("mid", "log_date").agg(
         F.min(F.struct("ts", "seq", "log_hour")).alias("_first")
     )

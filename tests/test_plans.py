@@ -82,3 +82,16 @@ def test_one_day_of_the_stored_order_table(spark, small, tmp_path):
     stored = revenue.orders_on_date(spark, small, table=out)
     assert "PartitionFilters: [isnotnull(create_date" in plan_text(stored)
     assert_same_rows(rows_of_spark(stored), rows_of_spark(revenue.orders_on_date(spark, small)))
+
+
+def test_serving_reads_over_the_stored_dau_table(spark, small, tmp_path):
+    from storepulse.streaming import jobs
+    from tests.conftest import assert_same_rows, rows_of_spark
+
+    out = str(tmp_path / "dau")
+    jobs.dau_job(spark, small, out=out)
+    for fn in (activity.dau_total, activity.dau_hourly, reports.realtime_totals, reports.hourly_comparison_chart):
+        assert_same_rows(rows_of_spark(fn(spark, small, table=out)), rows_of_spark(fn(spark, small)))
+    chart = plan_text(reports.hourly_comparison_chart(spark, small, table=out))
+    scan = [line for line in chart.splitlines() if "FileScan parquet" in line and "log_hour" in line][0]
+    assert "PartitionFilters: [log_date" in scan and "IN (2026-03-07,2026-03-08)]" in scan
