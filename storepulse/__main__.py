@@ -1,6 +1,7 @@
 """Run one query or job from the command line.
 
     python -m storepulse list
+    python -m storepulse compact --table dau --root /data/tables/dau --out /data/tables/dau_v2
     python -m storepulse dau_hourly --root /data/shop --show 20
     python -m storepulse hourly_comparison_chart --root /data/shop --param metric=order_amount \\
         --param d=2026-03-08 --out /data/reports/chart
@@ -27,6 +28,18 @@ def _params(pairs: list[str]) -> dict[str, object]:
     return out
 
 
+def _keyed_tables() -> dict:
+    from storepulse.streaming import jobs
+
+    return {
+        "dau": jobs.dau_table,
+        "orders": jobs.order_table,
+        "users": jobs.user_table,
+        "sales": jobs.sale_table,
+        "alerts": jobs.alert_table,
+    }
+
+
 def main(argv: list[str] | None = None) -> int:
     catalog = runnable()
     parser = argparse.ArgumentParser(prog="storepulse", description=__doc__,
@@ -36,7 +49,14 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--param", action="append", default=[], help="key=value, repeatable")
     parser.add_argument("--out", help="write the result here as Parquet")
     parser.add_argument("--show", type=int, default=20, help="rows to print when --out is absent")
+    parser.add_argument("--table", choices=sorted(_keyed_tables()), help="keyed table kind, for 'compact'")
     args = parser.parse_args(argv)
+    if args.name == "compact":
+        if not (args.table and args.root and args.out):
+            parser.error("compact needs --table, --root (the table folder) and --out (a new folder)")
+        spark = SparkSession.builder.appName("storepulse-compact").getOrCreate()
+        _keyed_tables()[args.table](args.root).compact(spark, args.out)
+        return 0
     if args.name == "list":
         for name in sorted(catalog):
             doc = (catalog[name].__doc__ or "").strip().splitlines()
