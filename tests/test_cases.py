@@ -126,6 +126,7 @@ def test_unknown_buyer_is_kept_with_age_zero(spark):
 
 
 def test_latest_user_version_replaces_the_whole_row(spark):
+    # A made-up user with three versions.
     root = write_tables(spark, {"user_info": [
         {"id": "u1", "login_name": "Ann", "birthday": "1990-01-01", "gender": "F", "arrival_ts": at(0), "seq": 5},
         {"id": "u1", "login_name": "ann", "birthday": None, "gender": "F", "arrival_ts": at(9), "seq": 7},
@@ -202,6 +203,7 @@ def test_match_all_is_a_subset_of_match_any(spark, medium):
 
 
 def test_routing_matrix(spark):
+    # Made-up change entries: every operation on each routed table and one other.
     entries = []
     seq = 0
     for table in ["order_info", "order_detail", "user_info", "sku_info"]:

@@ -39,6 +39,7 @@ def test_epoch_date_hour_utc_default_and_clock_at_zero(spark):
 
 
 def test_mask_phone(spark):
+    # Made-up phone numbers for the test.
     vals = ["13812345678", "8613812345678", "1381", None, "+86 13812345678"]
     rows = one(spark, [(v,) for v in vals], "t string", mask_phone("t").alias("m"))
     assert [r.m for r in rows] == ["138*****678", "861*****456", None, None, "+86*****234"]
