@@ -19,11 +19,9 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storepulse.llm.common import stored
-
 FEATURES = 1 << 18
 DIMS = 48
 #: Words in a window, and between the starts of windows.
@@ -86,6 +84,7 @@ def latent_space(passages: DataFrame, features: np.ndarray, idf: np.ndarray, dim
     passages' Gram matrix.  Every partition returns its share of the product,
     summed by Spark; only the features x dims result is orthonormalised here.
     """
+    dims = min(dims, len(features))
     basis = np.random.default_rng(7).standard_normal((len(features), dims)).astype(np.float32)
     for _ in range(rounds):
 
@@ -108,9 +107,7 @@ def latent_space(passages: DataFrame, features: np.ndarray, idf: np.ndarray, dim
         if summed.num_rows:
             product[summed["at"].to_numpy()] = np.array(summed["row"].to_pylist(), np.float32)
         basis = np.linalg.qr(product)[0].astype(np.float32)
-    table = np.zeros((len(features), dims), np.float32)
-    table[:, : basis.shape[1]] = basis * idf[:, None]
-    return table
+    return basis * idf[:, None]
 
 
 def common_length(passage: list[bytes], region: list[bytes]) -> int:
@@ -207,6 +204,22 @@ def _blocks(benchmark: DataFrame) -> Iterator[list[tuple[int, str, str | None]]]
         yield block
 
 
+def _searches(docs: DataFrame, benchmark: DataFrame) -> Iterator[Callable[..., Column]]:
+    """For each block of the benchmark: a function from a text column to the leaks found in it."""
+    answer = F.col("answer").cast("string") if "answer" in benchmark.columns else F.lit(None).cast("string")
+    items = benchmark.select("item_id", "text", answer.alias("answer")).where("text IS NOT NULL")
+    words = F.arrow_udf(lambda texts: pa.array([_counts(t)[0] for t in texts.to_pylist()], pa.list_(pa.int64())), "array<bigint>")
+    used = items.select(F.explode(words("text")).alias("feature")).distinct()
+    features = np.sort(used.toArrow()["feature"].to_numpy())  # FEATURES at most
+    if not len(features):
+        return
+    frequency, total = _document_frequency(docs, features)
+    idf = np.log((total + 1) / (frequency + 1)).astype(np.float32) + np.float32(0.01)
+    table = latent_space(items, features, idf)
+    for block in _blocks(items):
+        yield F.arrow_udf(Matcher(block, features, table).column(), "array<struct<item_id: bigint, cosine: double, common: double>>")
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """doc_id, item_id, cosine and common for every benchmark passage found in a document.
 
@@ -215,24 +228,18 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     passage's words that the document has in order.  Null and empty texts, on
     either side, never match; repeated rows give repeated results.
     """
-    answer = F.col("answer").cast("string") if "answer" in benchmark.columns else F.lit(None).cast("string")
-    items = benchmark.select("item_id", "text", answer.alias("answer")).where("text IS NOT NULL")
-    used = items.select(F.explode(F.arrow_udf(lambda t: pa.array([_counts(x)[0] for x in t.to_pylist()], pa.list_(pa.int64())), "array<bigint>")("text")).alias("f"))
-    features = np.sort(used.distinct().toArrow()["f"].to_numpy())  # FEATURES at most
-    frequency, total = _document_frequency(docs, features)
-    idf = np.log((total + 1) / (frequency + 1)).astype(np.float32) + np.float32(0.01)
-    table = latent_space(items, features, idf) if len(features) else np.zeros((0, DIMS), np.float32)
-    found = None
-    for block in _blocks(items):
-        matched = F.arrow_udf(Matcher(block, features, table).column(), "array<struct<item_id: bigint, cosine: double, common: double>>")
-        part = docs.select("doc_id", F.explode(matched("text")).alias("leak")).select("doc_id", "leak.*")
-        found = part if found is None else found.unionByName(part)
-    if found is None:
-        return docs.sparkSession.createDataFrame([], "doc_id bigint, item_id bigint, cosine double, common double")
+    found = docs.sparkSession.sql("SELECT 0L AS doc_id, 0L AS item_id, 0D AS cosine, 0D AS common WHERE false")
+    for search in _searches(docs, benchmark):
+        found = found.unionByName(docs.select("doc_id", F.explode(search("text")).alias("leak")).select("doc_id", "leak.*"))
     return found
 
 
 def clean_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows of ``docs`` in which no benchmark passage is found; null ids stay unless they leak."""
-    leaks = stored(find_leaks(docs, benchmark).select(F.col("doc_id").alias("leaked")).distinct(), "leaks")
-    return docs.join(leaks, F.expr("doc_id <=> leaked"), "left_anti")
+    """The rows of ``docs`` in whose text no benchmark passage is found.
+
+    Each row is judged where it is read, so no text is shuffled.
+    """
+    clean = docs
+    for search in _searches(docs, benchmark):
+        clean = clean.where(F.size(search("text")) == 0)
+    return clean
