@@ -168,9 +168,10 @@ def one_per_group(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     """
     groups = near_duplicate_groups(docs.select("doc_id", "text"), shingle_words)
     kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    # Ids may repeat; only those rows are compared with each other.
+    # Ids may repeat; only those rows are compared with each other.  The kept ids grow
+    # with the corpus, so they are merged with the texts at every size, never broadcast.
     kept = stored(kept.groupBy(F.col("doc_id").alias("kept_id")).agg(F.count("*").alias("kept_rows")), "simhash-kept")
-    rows = docs.select(F.struct("*").alias("doc")).join(kept, F.expr("doc.doc_id <=> kept_id"))
+    rows = docs.select(F.struct("*").alias("doc")).join(kept.hint("merge"), F.expr("doc.doc_id <=> kept_id"))
     single = rows.where("kept_rows = 1").select("doc.*")
     several = kept.where("kept_rows > 1")
     if several.isEmpty():
