@@ -43,7 +43,9 @@ def _distinct(texts: Iterable[str | None], order: int) -> tuple[np.ndarray, np.n
         parts += codes
         lengths.append([len(c) for c in codes])
     words = sum(n[0] for n in lengths)
-    codes, places, counts = np.unique(np.concatenate([*parts, _ANY]), return_inverse=True, return_counts=True)
+    together = np.concatenate([*parts, _ANY])
+    parts.clear()
+    codes, places, counts = np.unique(together, return_inverse=True, return_counts=True)
     counts[np.searchsorted(codes, _ANY)] += words - 1
     return codes, counts, places, lengths
 
