@@ -29,14 +29,14 @@ def _params(pairs: list[str]) -> dict[str, object]:
 
 
 def _keyed_tables() -> dict:
-    from storepulse.streaming import jobs
+    from storepulse.streaming import coupon_alerts, daily_devices, orders
 
     return {
-        "dau": jobs.dau_table,
-        "orders": jobs.order_table,
-        "users": jobs.user_table,
-        "sales": jobs.sale_table,
-        "alerts": jobs.alert_table,
+        "dau": daily_devices.dau_table,
+        "orders": orders.order_table,
+        "users": orders.user_table,
+        "sales": orders.sale_table,
+        "alerts": coupon_alerts.alert_table,
     }
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from storepulse.plans import activity, alerts, cdc, ingest, reports, revenue, sales, search
-from storepulse.streaming import jobs
+from storepulse.streaming import coupon_alerts, daily_devices, fanout, orders
 
 
 def runnable() -> dict[str, Callable]:
@@ -20,7 +20,7 @@ def runnable() -> dict[str, Callable]:
             params = list(getattr(fn, "__code__", None).co_varnames[:2]) if hasattr(fn, "__code__") else []
             if params == ["spark", "root"]:
                 found[name] = fn
-    for name in ["dau_job", "stream_daily_dedup", "gmv_job", "user_dimension_job", "sale_detail_job",
-                 "coupon_alert_job", "cdc_fanout_job"]:
-        found[name] = getattr(jobs, name)
+    for job in [daily_devices.dau_job, daily_devices.stream_daily_dedup, orders.gmv_job, orders.user_dimension_job,
+                orders.sale_detail_job, coupon_alerts.coupon_alert_job, fanout.cdc_fanout_job]:
+        found[job.__name__] = job
     return found

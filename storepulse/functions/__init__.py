@@ -13,6 +13,7 @@ from storepulse.functions.time import (
     epoch_date,
     epoch_date_hour,
     epoch_hour,
+    is_dated,
     is_valid_date_text,
     is_valid_datetime_text,
     order_date_text,
@@ -26,6 +27,7 @@ __all__ = [
     "epoch_date",
     "epoch_date_hour",
     "epoch_hour",
+    "is_dated",
     "is_valid_date_text",
     "is_valid_datetime_text",
     "keyword_tokens",

@@ -2,16 +2,12 @@
 
 from __future__ import annotations
 
-import regex
-
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # Search tokens: each Han character alone, or a maximal run of letters and
-# digits that are not Han.  Text is lower-cased first.  Java regex syntax for
-# Spark, and the same rule for the ``regex`` module used on search keywords.
+# digits that are not Han.  Text is lower-cased first.
 TOKEN_PATTERN = r"\p{IsHan}|[\p{L}\p{N}&&[^\p{IsHan}]]+"
-_PY_TOKEN_PATTERN = regex.compile(r"\p{Han}|[[\p{L}\p{N}]--\p{Han}]+", regex.V1)
 
 
 def _col(c: Column | str) -> Column:
@@ -36,13 +32,13 @@ def text_tokens(text: Column | str) -> Column:
 
 
 def keyword_tokens(keyword: str | None) -> list[str]:
-    """Distinct tokens of a search keyword, in order of first appearance."""
-    if not keyword:
-        return []
-    seen: dict[str, None] = {}
-    for tok in _PY_TOKEN_PATTERN.findall(keyword.lower()):
-        seen.setdefault(tok, None)
-    return list(seen)
+    """Distinct tokens of a search keyword, in order of first appearance.
+
+    Spark evaluates the rule of ``text_tokens`` on the one keyword, so names
+    and keywords are always cut alike.
+    """
+    one = SparkSession.active().sql("SELECT 1 AS one")
+    return one.select(F.array_distinct(text_tokens(F.lit(keyword).cast("string")))).first()[0]
 
 
 def row_json(row_map: Column | str) -> Column:

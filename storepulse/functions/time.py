@@ -10,18 +10,30 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-DATETIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
-DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+DATETIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+#: Epoch milliseconds of the years 1 to 9999, less a day on either side so
+#: that any time zone stays inside them.
+FIRST_MS, LAST_MS = -62135510400000, 253402214399999
+
+
+def is_dated(ts_ms: Column | str) -> Column:
+    """True when an epoch-millisecond instant has a calendar date."""
+    return _col(ts_ms).isNotNull() & _col(ts_ms).between(FIRST_MS, LAST_MS)
+
+
 def _local_wall_time(ts_ms: Column | str, tz: str) -> Column:
+    # A device clock may report any number; beyond the calendar it has no date.
+    ts_ms = F.when(is_dated(ts_ms), _col(ts_ms))
     # The session zone is UTC, so shifting the instant by the zone's offset
     # gives a timestamp whose UTC rendering is the wall time in ``tz``.
-    return F.from_utc_timestamp(F.timestamp_millis(_col(ts_ms)), tz)
+    return F.from_utc_timestamp(F.timestamp_millis(ts_ms), tz)
 
 
 def epoch_date(ts_ms: Column | str, tz: str = "UTC") -> Column:

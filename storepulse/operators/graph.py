@@ -19,7 +19,7 @@ from storepulse.session import shared_root
 
 
 def bipartite_components(
-    edges: DataFrame, left: str, right: str, left_nodes: DataFrame | None = None, max_rounds: int = 1000
+    edges: DataFrame, left: str, right: str, left_nodes: DataFrame | None = None
 ) -> tuple[DataFrame, DataFrame]:
     """Label every node with the smallest ``left`` value in its component.
 
@@ -35,7 +35,7 @@ def bipartite_components(
     labels = nodes.distinct().select("l", F.col("l").alias("ring")).checkpoint()
     isolated = labels.join(edges.select("l").distinct(), "l", "left_anti").checkpoint()
     labels = labels.join(isolated.select("l"), "l", "left_anti")
-    for _ in range(max_rounds):
+    while True:
         right_labels = edges.join(labels, "l").groupBy("r").agg(F.min("ring").alias("ring"))
         hop = (
             edges.join(right_labels, "r")

@@ -19,6 +19,8 @@ from pyspark.sql import types as T
 from storepulse.operators.dedup import earliest_by_key, latest_by_key
 
 BATCH = "batch_id"
+#: Batch number of compacted rows; streams count from 0.
+COMPACTED = -1
 
 
 class KeyedTable:
@@ -123,6 +125,16 @@ class KeyedTable:
                 raise
             return spark.createDataFrame([], self._stored_schema())
 
+    def folders(self, spark: SparkSession, column: str, values: Sequence[object]) -> DataFrame:
+        """Every stored row whose first partition column has one of ``values``.
+
+        Only those folders are listed, so the cost does not grow with the
+        table; at least one of them must exist.
+        """
+        names = ",".join(str(v) for v in values)
+        reader = spark.read.schema(self._stored_schema()).option("basePath", self.path)
+        return reader.parquet(f"{self.path}/{column}={{{names}}}")
+
     def read(self, spark: SparkSession) -> DataFrame:
         """One row per key: the winner under the table's ordering."""
         rows = self.raw(spark)
@@ -133,21 +145,34 @@ class KeyedTable:
     def read_partitions(self, spark: SparkSession, **values) -> DataFrame:
         """The resolved rows of some partitions only, e.g. ``create_date=d``.
 
-        The partition filter is applied before keys are resolved, so only
-        those folders are read.  This is exact when a key never moves
-        between partitions (an order keeps its creation date).
+        The partition filter is applied before keys are resolved, so whole
+        rows are read from those folders only.  A newer version of a key may lie in another
+        partition; unless the partition is part of the key, the other folders' keys and
+        ordering columns are read as well, and rows they supersede are dropped.
         """
-        rows = self.raw(spark)
+        stored = self.raw(spark)
+        rows = stored
         for column, value in values.items():
             rows = rows.where(F.col(column) == F.lit(value))
         order = self.order + [BATCH]
         pick = latest_by_key if self.largest else earliest_by_key
-        return pick(rows, self.keys, order).select(*self.schema.names)
+        found = pick(rows, self.keys, order)
+        if not set(values) <= set(self.keys):
+            best = F.max if self.largest else F.min
+            winners = stored.groupBy(*self.keys).agg(best(F.struct(*order)).alias("_best"))
+            found = found.withColumn("_best", F.struct(*order)).join(winners, [*self.keys, "_best"], "left_semi")
+        return found.select(*self.schema.names)
 
     def compact(self, spark: SparkSession, target: str) -> "KeyedTable":
-        """Write the resolved table as batch 0 of a new folder and return it."""
+        """Write the resolved table to a new folder and return it.
+
+        The rows form a batch of their own, numbered below every stream's, so
+        a stream that starts on the new folder, with a new checkpoint or the
+        old one, never overwrites them.  A stream may go on writing to the
+        old folder meanwhile; its newer batches can be compacted again.
+        """
         table = KeyedTable(
             target, self.schema, self.keys, self.order, self.largest, self.partition_by, self.missing_key
         )
-        table.write(self.read(spark), 0)
+        table.write(self.read(spark), COMPACTED)
         return table

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storepulse.functions import epoch_date_hour
+from storepulse.functions import epoch_date_hour, is_dated
 from storepulse.operators.dedup import earliest_by_key, one_per_position
 from storepulse.sources import read_table
 from storepulse.sources.tables import LAUNCH_FIELDS
@@ -22,10 +22,13 @@ LAUNCH_COLUMNS = [*LAUNCH_FIELDS, "ts", "arrival_ts", "seq", "log_date", "log_ho
 
 def launches(spark: SparkSession, root: str, tz: str = "UTC") -> DataFrame:
     """Usable launches with their local ``log_date`` and ``log_hour``."""
-    raw = read_table(spark, root, "launch_log")
-    return raw.where(F.col("mid").isNotNull() & F.col("ts").isNotNull()).withColumns(
-        epoch_date_hour("ts", tz)
-    )
+    return dated_launches(read_table(spark, root, "launch_log"), tz)
+
+
+def dated_launches(raw: DataFrame, tz: str = "UTC") -> DataFrame:
+    """Launches with a device id and a timestamp inside the calendar (years 1
+    to 9999), with their local date and hour."""
+    return raw.where(F.col("mid").isNotNull() & F.col("ts").isNotNull() & is_dated("ts")).withColumns(epoch_date_hour("ts", tz))
 
 
 def first_launches(launch_rows: DataFrame) -> DataFrame:

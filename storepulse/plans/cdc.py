@@ -22,9 +22,14 @@ SHOP = "shop"
 ORDER_TOPIC, LINE_TOPIC, USER_TOPIC = "shop_order", "shop_order_detail", "shop_user"
 
 
+MESSAGE_SCHEMA = "value string, {time} timestamp, seq bigint, row_index int, topic string"
+#: Entries per output task of a topic; keeps a busy topic from going through one task.
+_SLICE = 100_000
+
+
 def change_entries(spark: SparkSession, root: str) -> DataFrame:
-    """Distinct change entries: copies of one position are one."""
-    return read_table(spark, root, "change_log").dropDuplicates(["seq"])
+    """The change log as delivered; copies of one position are dropped after filtering."""
+    return read_table(spark, root, "change_log")
 
 
 def flatten_rows(entries: DataFrame) -> DataFrame:
@@ -50,9 +55,13 @@ def topic_for(route_all_updates: bool = False) -> Column:
 
 def routed_rows(entries: DataFrame, database: str = SHOP, route_all_updates: bool = False) -> DataFrame:
     """Changed rows of one database with their destination topic."""
-    rows = flatten_rows(entries.where(F.col("database") == database))
-    rows = rows.withColumn("topic", topic_for(route_all_updates))
-    return rows.where(F.col("topic").isNotNull())
+    kept = entries.where((F.col("database") == database) & topic_for(route_all_updates).isNotNull())
+    return flatten_rows(kept).withColumn("topic", topic_for(route_all_updates))
+
+
+def distinct_rows(routed: DataFrame) -> DataFrame:
+    """Routed rows without the copies of redelivered entries."""
+    return routed.dropDuplicates(["seq", "row_index"])
 
 
 def as_messages(routed: DataFrame) -> DataFrame:
@@ -64,7 +73,8 @@ def as_messages(routed: DataFrame) -> DataFrame:
 
 def cdc_rows(spark: SparkSession, root: str) -> DataFrame:
     """Every changed row of every ROWDATA entry."""
-    return flatten_rows(change_entries(spark, root)).select(
+    entries = change_entries(spark, root).where(F.col("entry_type") == ROWDATA).dropDuplicates(["seq"])
+    return flatten_rows(entries).select(
         "seq", F.col("row_index").cast("int").alias("row_index"), "database", "table_name",
         "event_type", "row", "arrival_ts",
     )
@@ -74,12 +84,12 @@ def cdc_filter(spark: SparkSession, root: str, pattern: str = r"shop\..*") -> Da
     """ROWDATA entries whose ``database.table_name`` fully matches ``pattern``."""
     qualified = F.concat_ws(".", "database", "table_name")
     return change_entries(spark, root).where(
-        (F.col("entry_type") == ROWDATA) & qualified.rlike(f"^(?:{pattern})$")
-    )
+        (F.col("entry_type") == ROWDATA) & qualified.rlike(f"^(?:{pattern})\\z")
+    ).dropDuplicates(["seq"])
 
 
 def _route(spark: SparkSession, root: str, route_all_updates: bool) -> DataFrame:
-    return routed_rows(change_entries(spark, root), SHOP, route_all_updates).select(
+    return distinct_rows(routed_rows(change_entries(spark, root), SHOP, route_all_updates)).select(
         "seq", F.col("row_index").cast("int").alias("row_index"), "topic", "table_name", "event_type", "row"
     )
 
@@ -100,8 +110,8 @@ def write_topics(messages: DataFrame, out: str) -> None:
     folders as they were."""
     (
         messages.withColumnRenamed("arrival_ts", "timestamp")
-        .repartition("topic")
-        .sortWithinPartitions("seq", "row_index")
+        .repartition("topic", F.floor(F.col("seq") / _SLICE))
+        .sortWithinPartitions("topic", "seq", "row_index")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("topic")
@@ -112,8 +122,8 @@ def write_topics(messages: DataFrame, out: str) -> None:
 def topic_sink(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Route the change log, publish one folder per topic, read it back."""
     out = out or fresh_dir(spark, "topics")
-    write_topics(as_messages(routed_rows(change_entries(spark, root))), out)
-    return spark.read.parquet(out).select("topic", "value", "timestamp", "seq", "row_index")
+    write_topics(as_messages(distinct_rows(routed_rows(change_entries(spark, root)))), out)
+    return spark.read.schema(MESSAGE_SCHEMA.format(time="timestamp")).parquet(out).select("topic", "value", "timestamp", "seq", "row_index")
 
 
 _ENTRIES_SQL = """

@@ -105,6 +105,11 @@ def sales(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
     return enrich(wide, latest_users(spark, root), as_of).select(*SALE_COLUMNS)
 
 
+def anonymous_sales(spark: SparkSession, root: str) -> DataFrame:
+    """The wide sale rows over all dates, without their buyers' columns."""
+    return matched_sales(sale_orders(spark, root), sale_lines(spark, root))
+
+
 def user_latest(spark: SparkSession, root: str) -> DataFrame:
     """The current-user table: latest version of every user, whole row."""
     return latest_users(spark, root)
@@ -205,18 +210,30 @@ def sale_detail_batch_repair(
     Returns the stored table read back.
     """
     out = out or fresh_dir(spark, "sale_detail")
+    orders = sale_orders(spark, root).select(
+        F.col("id").alias("_oid"), "order_status", "create_time", "user_id", "dt"
+    )
+    lines = sale_lines(spark, root).select(
+        F.col("id").alias("order_detail_id"), "order_id", "sku_id", "sku_name",
+        F.col("price").cast("double").alias("sku_price"),
+    )
+    joined = fresh_dir(spark, "sale_lines")
+    pairs = lines.join(orders, F.col("order_id") == F.col("_oid"), "left")
+    pairs.write.parquet(joined)
+    pairs = spark.read.schema(pairs.schema).parquet(joined)
     # Range partitioning by (dt, id) spreads a busy date over several tasks
     # and keeps each task's files to a few dates.
-    table = sales(spark, root, as_of).repartitionByRange("dt", "order_detail_id")
+    matched = enrich(pairs.where(F.col("_oid").isNotNull()), latest_users(spark, root), as_of)
+    table = matched.select(*SALE_COLUMNS).repartitionByRange("dt", "order_detail_id")
     (
         table.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("dt")
         .parquet(out)
     )
-    unmatched = sale_detail_unmatched(spark, root).where(F.col("reason") == "no_order")
+    unmatched = pairs.where(F.col("_oid").isNull()).select("order_detail_id", "order_id", F.lit("no_order").alias("reason"))
     unmatched.write.mode("overwrite").parquet(out + "_unmatched")
-    stored = spark.read.parquet(out)
+    stored = spark.read.schema(table.schema).parquet(out)
     return stored.select(*[F.col(c) for c in SALE_COLUMNS])
 
 

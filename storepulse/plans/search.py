@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from storepulse.functions import keyword_tokens, percent_complement, percent_tenths, text_tokens
 from storepulse.operators.relevance import bm25, match_all, match_any
 from storepulse.operators.topn import global_rank, top_buckets
-from storepulse.plans.sales import AS_OF, SALE_COLUMNS, sales
+from storepulse.plans.sales import AS_OF, SALE_COLUMNS, anonymous_sales, sales
 
 DATE = "2026-03-08"
 KEYWORD = "widget"
@@ -28,14 +28,19 @@ def searchable_sales(
     root: str,
     as_of: str = AS_OF,
     table: str | None = None,
+    buyers: bool = True,
 ) -> DataFrame:
-    """The wide sale rows with a ``tokens`` column for matching.
+    """The wide sale rows with a ``tokens`` column for matching; without their
+    buyers' columns if ``buyers`` is false.
 
     With ``table``, the stored wide sale table (partitioned by ``dt``, as
     written by ``sale_detail_batch_repair``) is searched instead of joining
     the raw tables again, and a date filter reads one partition only.
     """
-    wide = spark.read.parquet(table).select(*SALE_COLUMNS) if table else sales(spark, root, as_of)
+    if table:
+        wide = spark.read.parquet(table).select(*SALE_COLUMNS)
+    else:
+        wide = sales(spark, root, as_of) if buyers else anonymous_sales(spark, root)
     return wide.withColumn("tokens", text_tokens("sku_name"))
 
 
@@ -49,9 +54,10 @@ def hits(
     keyword: str = KEYWORD,
     d: str | None = None,
     table: str | None = None,
+    buyers: bool = True,
 ) -> DataFrame:
     """Sales whose tokens include every keyword token, optionally on one date."""
-    df = searchable_sales(spark, root, table=table)
+    df = searchable_sales(spark, root, table=table, buyers=buyers)
     if d is not None:
         df = _on(df, d)
     return df.where(match_all(F.col("tokens"), keyword_tokens(keyword)))
@@ -72,7 +78,7 @@ def search_match_all(
     table: str | None = None,
 ) -> DataFrame:
     """A date's sales whose product name holds every keyword token."""
-    return hits(spark, root, keyword, d, table).select("order_detail_id", "sku_name")
+    return hits(spark, root, keyword, d, table, buyers=False).select("order_detail_id", "sku_name")
 
 
 def search_match_any(
@@ -83,7 +89,7 @@ def search_match_any(
     table: str | None = None,
 ) -> DataFrame:
     """A date's sales whose product name holds at least one keyword token."""
-    df = _on(searchable_sales(spark, root, table=table), d)
+    df = _on(searchable_sales(spark, root, table=table, buyers=False), d)
     return df.where(match_any(F.col("tokens"), keyword_tokens(keyword))).select("order_detail_id", "sku_name")
 
 
@@ -107,7 +113,7 @@ def search_total(
     table: str | None = None,
 ) -> DataFrame:
     """Keyword hits per date, zero for dates with sales but no hit."""
-    df = searchable_sales(spark, root, table=table)
+    df = searchable_sales(spark, root, table=table, buyers=False)
     hit = match_all(F.col("tokens"), keyword_tokens(keyword))
     return df.groupBy("dt").agg(F.sum(hit.cast("long")).cast("bigint").alias("total"))
 
@@ -166,7 +172,7 @@ def _share_counts(
         F.sum(hit.cast("long")).alias("n"),
         F.sum((hit & (F.col("user_age") < 20)).cast("long")).alias("young"),
         F.sum((hit & (F.col("user_age") > 30)).cast("long")).alias("old"),
-        F.sum((hit & (F.col("user_gender") == "M")).cast("long")).alias("male"),
+        F.sum((hit & F.col("user_gender").eqNullSafe("M")).cast("long")).alias("male"),
     )
 
 
@@ -203,11 +209,11 @@ def gender_share(
 def percent_one_decimal(spark: SparkSession, root: str) -> DataFrame:
     """Per date: share of all sales with a male buyer, and its complement."""
     c = sales(spark, root).groupBy("dt").agg(
-        F.count("*").alias("n"), F.sum((F.col("user_gender") == "M").cast("long")).alias("c")
+        F.count("*").alias("n"), F.sum(F.col("user_gender").eqNullSafe("M").cast("long")).alias("c")
     )
     share = percent_tenths("c", "n")
     return c.select(
-        "dt", "n", F.coalesce("c", F.lit(0)).cast("bigint").alias("c"),
+        "dt", "n", F.col("c").cast("bigint").alias("c"),
         share.alias("share"), percent_complement(share).alias("rest"),
     )
 
@@ -217,9 +223,10 @@ def scored_hits(
     root: str,
     keyword: str = KEYWORD,
     table: str | None = None,
+    buyers: bool = False,
 ) -> DataFrame:
     """All-date hits with their BM25 score over the whole sale collection."""
-    corpus = searchable_sales(spark, root, table=table)
+    corpus = searchable_sales(spark, root, table=table, buyers=buyers)
     kw = keyword_tokens(keyword)
     return corpus.where(match_all(F.col("tokens"), kw)).withColumn("score", bm25(corpus, "tokens", kw))
 
@@ -270,7 +277,7 @@ def sale_search_report(
     """The search response for a date, keyword and page, as one row:
     ``total`` hits, ``stat`` (age bands, then genders) and the ``detail``
     page of wide sale rows in relevance order."""
-    scored = _on(scored_hits(spark, root, keyword, table), d)
+    scored = _on(scored_hits(spark, root, keyword, table, buyers=True), d)
     detail = _page(scored, page, size).agg(
         F.sort_array(
             F.collect_list(F.struct("pos", "score", *[F.col(c) for c in SALE_COLUMNS]))

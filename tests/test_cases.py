@@ -233,3 +233,29 @@ def test_search_over_the_stored_table_equals_search_over_raw_tables(spark, small
         assert_same_rows(rows_of_spark(fn(spark, small, table=table)), rows_of_spark(fn(spark, small)))
     plan = search.search_match_all(spark, small, table=table)._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(dt" in plan
+
+
+def test_shares_without_a_known_gender(spark):
+    from storepulse.plans import search
+
+    order = {"id": "o1", "user_id": "nobody", "create_time": "2026-03-01 00:00:10", "arrival_ts": at(0), "seq": 1}
+    line = {"id": "l1", "order_id": "o1", "sku_name": "widget", "order_price": "3", "arrival_ts": at(0), "seq": 2}
+    root = write_tables(spark, {"order_info": [order], "order_detail": [line], "user_info": []})
+    assert [(r.male, r.female) for r in search.gender_share(spark, root).collect()] == [(0.0, 100.0)]
+    assert [(r.n, r.c, r.share, r.rest) for r in search.percent_one_decimal(spark, root).collect()] == [(1, 0, 0.0, 100.0)]
+
+
+def test_an_impossible_clock_counts_nowhere(spark):
+    from storepulse.plans import activity
+    from tests.tables import launch, ms
+
+    rows = [launch("d1", 2**63 - 1, 1), launch("d1", -(2**63), 2), launch("d2", ms(5), 3)]
+    root = write_tables(spark, {"launch_log": rows})
+    assert [r.dau for r in activity.dau_total(spark, root).collect()] == [1]
+
+
+def test_money_text_ends_where_the_number_ends(spark):
+    from storepulse.functions import money_from_text
+
+    df = spark.createDataFrame([("12.5",), ("12.5\n",)], "t string").select(money_from_text("t").alias("m"))
+    assert [r.m is None for r in df.collect()] == [False, True]

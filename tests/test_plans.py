@@ -47,11 +47,11 @@ def test_date_filter_prunes_the_stored_dau_table(spark, small, tmp_path):
 
     from pyspark.sql import functions as F
 
-    from storepulse.streaming import jobs
+    from storepulse.streaming import daily_devices, orders
 
     out = str(tmp_path / "dau")
-    jobs.dau_job(spark, small, out=out)
-    day = jobs.dau_table(out).read(spark).where(F.col("log_date") == F.lit(dt.date(2026, 3, 8)))
+    daily_devices.dau_job(spark, small, out=out)
+    day = daily_devices.dau_table(out).read(spark).where(F.col("log_date") == F.lit(dt.date(2026, 3, 8)))
     text = plan_text(day)
     assert "PartitionFilters: [isnotnull(log_date" in text and "2026-03-08" in text
     assert day.count() == activity.dau_first_launch(spark, small).where(
@@ -74,24 +74,53 @@ def test_hot_keys_are_reduced_before_the_shuffle(spark, small):
 
 
 def test_one_day_of_the_stored_order_table(spark, small, tmp_path):
-    from storepulse.streaming import jobs
+    from storepulse.streaming import daily_devices, orders
     from tests.conftest import assert_same_rows, rows_of_spark
 
     out = str(tmp_path / "orders")
-    jobs.gmv_job(spark, small, out=out)
+    orders.gmv_job(spark, small, out=out)
     stored = revenue.orders_on_date(spark, small, table=out)
     assert "PartitionFilters: [isnotnull(create_date" in plan_text(stored)
     assert_same_rows(rows_of_spark(stored), rows_of_spark(revenue.orders_on_date(spark, small)))
 
 
 def test_serving_reads_over_the_stored_dau_table(spark, small, tmp_path):
-    from storepulse.streaming import jobs
+    from storepulse.streaming import daily_devices, orders
     from tests.conftest import assert_same_rows, rows_of_spark
 
     out = str(tmp_path / "dau")
-    jobs.dau_job(spark, small, out=out)
+    daily_devices.dau_job(spark, small, out=out)
     for fn in (activity.dau_total, activity.dau_hourly, reports.realtime_totals, reports.hourly_comparison_chart):
         assert_same_rows(rows_of_spark(fn(spark, small, table=out)), rows_of_spark(fn(spark, small)))
     chart = plan_text(reports.hourly_comparison_chart(spark, small, table=out))
     scan = [line for line in chart.splitlines() if "FileScan parquet" in line and "log_hour" in line][0]
     assert "PartitionFilters: [log_date" in scan and "IN (2026-03-07,2026-03-08)]" in scan
+
+
+def test_searches_without_buyers_read_no_users(spark, small):
+    for fn in (search.search_total, search.search_match_all, search.search_match_any, search.search_page):
+        assert "user_info" not in plan_text(fn(spark, small))
+
+
+def test_alerts_read_only_claims_and_clicks(spark, small):
+    spark.conf.set("spark.sql.maxMetadataStringLength", "1000")  # else the plan's text cuts the filters off
+    scans = [x for x in plan_text(alerts.coupon_alert_counts(spark, small)).splitlines() if "FileScan" in x]
+    spark.conf.unset("spark.sql.maxMetadataStringLength")
+    assert scans and all("EqualTo(evid," in x for x in scans)
+
+
+def test_windows_shuffle_panes_by_block(spark, small):
+    text = plan_text(alerts.device_window_activity(spark, small))
+    assert text.count("Exchange") == 2 and "block" in text
+
+
+def test_change_log_filters_reach_the_scan(spark, small):
+    from storepulse.plans import cdc
+
+    for fn in (cdc.cdc_rows, cdc.cdc_route, cdc.cdc_filter):
+        assert "EqualTo(entry_type,ROWDATA)" in plan_text(fn(spark, small))
+
+
+def test_totals_scan_the_launches_once(spark, small):
+    text = plan_text(reports.realtime_totals(spark, small))
+    assert sum("launch_log" in line for line in text.splitlines() if "FileScan" in line) == 1
