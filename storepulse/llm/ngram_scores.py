@@ -35,19 +35,15 @@ def gram_codes(text: str, order: int) -> list[np.ndarray]:
     return codes
 
 
-def _distinct(texts: Iterable[str | None], order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[list[int]]]:
-    """Sorted distinct codes, their counts, each code's place, and the lengths per text and order."""
-    parts, lengths = [], []
-    for text in texts:
-        codes = gram_codes(text or "", order)
-        parts += codes
-        lengths.append([len(c) for c in codes])
-    words = sum(n[0] for n in lengths)
-    together = np.concatenate([*parts, _ANY])
-    parts.clear()
-    codes, places, counts = np.unique(together, return_inverse=True, return_counts=True)
-    counts[np.searchsorted(codes, _ANY)] += words - 1
-    return codes, counts, places, lengths
+def _distinct(texts: Iterable[str | None], order: int) -> tuple[np.ndarray, np.ndarray, list[list[np.ndarray]]]:
+    """Sorted distinct codes, their counts, and each text's own codes."""
+    grams = [gram_codes(t or "", order) for t in texts]
+    every = np.concatenate([_ANY, *(c for codes in grams for c in codes)])
+    every.sort()
+    starts = np.flatnonzero(np.append(True, every[1:] != every[:-1]))
+    codes, counts = every[starts], np.diff(starts, append=len(every))
+    counts[np.searchsorted(codes, _ANY)] += sum(len(codes[0]) for codes in grams) - 1
+    return codes, counts, grams
 
 
 def score_words(totals: list[np.ndarray], corpus: int, backoff: float, min_count: int) -> float:
@@ -79,7 +75,7 @@ def score_documents(docs: DataFrame, order: int = 2, backoff: float = 0.4, min_c
     dealt = docs.select(batch, "doc_id", "text")
 
     def send(rows: pa.Table) -> pa.Table:
-        codes, counts, _, _ = _distinct(rows["text"].to_pylist(), order)
+        codes, counts, _ = _distinct(rows["text"].to_pylist(), order)
         ends = np.searchsorted(codes >> np.uint64(64 - bits), np.arange((1 << bits) + 1, dtype=np.uint64)).astype(np.int32)
         lists = [pa.ListArray.from_arrays(ends, v) for v in (codes.view(np.int64), counts.astype(np.int32))]
         keys = [pa.array(np.arange(1 << bits)), pa.array(np.full(1 << bits, rows["batch"][0].as_py()))]
@@ -94,17 +90,13 @@ def score_documents(docs: DataFrame, order: int = 2, backoff: float = 0.4, min_c
         return pa.table([rows["part"], rows["batch"], pa.ListArray.from_arrays(ends, totals)], names=["part", "batch", "totals"])
 
     def score(rows: pa.Table, answers: pa.Table) -> pa.Table:
-        _, _, places, lengths = _distinct(rows["text"].to_pylist(), order)
-        answers = answers.sort_by("part")
-        counts = np.concatenate([t.values.to_numpy() for t in answers["totals"]])
-        corpus, totals, at, scores = int(counts[places[-1]]), counts[places], 0, []
-        for sizes in lengths:
-            own = []
-            for n in sizes:
-                own.append(totals[at : at + n])
-                at += n
-            scores.append(score_words(own, corpus, backoff, min_count) / sizes[0] if sizes[0] else None)
-        n_words = pa.array([n[0] for n in lengths], pa.int64())
+        codes, _, grams = _distinct(rows["text"].to_pylist(), order)
+        totals = np.concatenate([t.values.to_numpy() for t in answers.sort_by("part")["totals"]])
+        corpus, scores = int(totals[np.searchsorted(codes, _ANY)[0]]), []
+        for own in grams:
+            found = [totals[np.searchsorted(codes, c)] for c in own]
+            scores.append(score_words(found, corpus, backoff, min_count) / len(own[0]) if len(own[0]) else None)
+        n_words = pa.array([len(own[0]) for own in grams], pa.int64())
         return pa.table([rows["doc_id"], n_words, pa.array(scores, pa.float64())], names=["doc_id", "n_words", "score"])
 
     sent = dealt.groupBy("batch").applyInArrow(send, "part bigint, batch bigint, codes array<bigint>, counts array<int>")
