@@ -11,6 +11,7 @@ one number per hashed subword.  Scoring a text then adds up one number per word.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable
 from zlib import crc32
 
@@ -125,7 +126,7 @@ def score_texts(texts: list[str | None], values: np.ndarray, known: dict[bytes,
             total = sum(v if (v := get(w)) is not None else value(w) for w in words)
             total += again * sum(map(bytes.__eq__, words, words[1:]))
             total /= len(words)
-        out.append(1 / (1 + np.exp(-(total + bias))))
+        out.append((1 + math.tanh((total + bias) / 2)) / 2)  # the logistic function, without overflow
     return out
 
 
