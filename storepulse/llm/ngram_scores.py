@@ -4,8 +4,10 @@ Documents are dealt into batches.  A batch sends each distinct n-gram once,
 with its count, to the table partition that the n-gram's hash names; the
 partition adds up the counts of all batches and answers each with the totals.
 Joined back to their batch, the totals score its documents.  However common an
-n-gram is, a batch sends one row entry for it, and the numbers of batches and
-partitions grow with the corpus, so no task grows with it.
+n-gram is, a batch sends one entry for it, and the numbers of batches and
+partitions grow with the corpus, so no task grows with it.  A batch sends rows
+only to partitions that its n-grams name, so the exchange grows with the
+n-grams, not with batches times partitions.
 """
 
 from __future__ import annotations
@@ -76,9 +78,10 @@ def score_documents(docs: DataFrame, order: int = 2, backoff: float = 0.4, min_c
 
     def send(rows: pa.Table) -> pa.Table:
         codes, counts, _ = _distinct(rows["text"].to_pylist(), order)
-        ends = np.searchsorted(codes >> np.uint64(64 - bits), np.arange((1 << bits) + 1, dtype=np.uint64)).astype(np.int32)
+        parts, starts = np.unique(codes >> np.uint64(64 - bits), return_index=True)
+        ends = np.append(starts, len(codes)).astype(np.int32)
         lists = [pa.ListArray.from_arrays(ends, v) for v in (codes.view(np.int64), counts.astype(np.int32))]
-        keys = [pa.array(np.arange(1 << bits)), pa.array(np.full(1 << bits, rows["batch"][0].as_py()))]
+        keys = [pa.array(parts.astype(np.int64)), pa.array(np.full(len(parts), rows["batch"][0].as_py()))]
         return pa.table([*keys, *lists], names=["part", "batch", "codes", "counts"])
 
     def add_up(rows: pa.Table) -> pa.Table:
