@@ -72,7 +72,7 @@ def find_personal_data(text: str) -> list[tuple[str, int, int]]:
             past["digit"] = _DIGITS.match(text, at).end()
             if at >= past["ip"] and (m := _IP.match(text, at)):
                 past["ip"] = m.end()
-                if all(len(p.lstrip("0")) < 4 and int(p) <= 255 for p in m[0].split(".")):
+                if all(len(p) < 4 and int(p or "0") <= 255 for p in (q.lstrip("0") for q in m[0].split("."))):
                     spans["ip"].append(m.span())
             if at >= past["card"] and (m := _CARD.match(text, at)):
                 past["card"] = m.end()

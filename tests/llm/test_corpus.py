@@ -243,6 +243,11 @@ def test_fixed_patterns_are_found_around_anchors():
         assert [s for s in personal_data.find_personal_data(text) if s[0] in PATTERNS] == expected, text
 
 
+def test_address_parts_may_have_any_number_of_leading_zeros():
+    text = "0" * 5000 + "1.2.3.0"
+    assert personal_data.find_personal_data(text)[0] == ("ip", 0, len(text))
+
+
 def test_cues_add_identifiers_and_masks_cover_them(spark):
     text = 'é mail me@ex.org or https://joe:pw1@ex.org/x\ntoken = "ab12cd34ef56ab78" IBAN DE89 3704 0044 0532 0130 00. secret: nothing to see here'
     found = {(k, text[s:e]) for k, s, e in personal_data.find_personal_data(text)}
