@@ -9,6 +9,8 @@ are: a clock at 0 simply dates the launch 1970-01-01.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,9 +33,9 @@ def dated_launches(raw: DataFrame, tz: str = "UTC") -> DataFrame:
     return raw.where(F.col("mid").isNotNull() & F.col("ts").isNotNull() & is_dated("ts")).withColumns(epoch_date_hour("ts", tz))
 
 
-def first_launches(launch_rows: DataFrame) -> DataFrame:
+def first_launches(launch_rows: DataFrame, order: Sequence[str] = ("ts", "seq")) -> DataFrame:
     """Each device's earliest launch of each day, whole row."""
-    return earliest_by_key(launch_rows, ["mid", "log_date"], ["ts", "seq"])
+    return earliest_by_key(launch_rows, ["mid", "log_date"], order)
 
 
 def dau_first_launch(spark: SparkSession, root: str, tz: str = "UTC") -> DataFrame:
