@@ -4,8 +4,9 @@ Passages become TF-IDF vectors over hashed words, with document frequencies
 counted over all documents.  A randomised singular value decomposition of the
 benchmark's vectors, computed as sums over Spark's partitions, gives a latent
 space in which words outside the benchmark vanish.  Windows of every document
-are compared with the benchmark there by cosine, and the candidates are checked
-word by word: a long enough common subsequence, and the answer in it.
+are compared there by cosine with the passages, long ones cut into pieces of a
+window's size, and the candidates are checked word by word: a long enough common
+subsequence with the whole passage, and the answer in it.
 
 Every document is read whole; the benchmark is the query set, matched in blocks of bounded
 size.  What travels to the tasks is the latent table, whose size is bounded by the number
@@ -15,6 +16,7 @@ of hashed words, and one block.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import chain
 from zlib import crc32
 
 import numpy as np
@@ -26,7 +28,7 @@ FEATURES = 1 << 18
 DIMS = 48
 #: Words in a window, and between the starts of windows.
 WINDOW, STEP = 40, 20
-#: Benchmark passages matched at a time.
+#: Pieces of benchmark passages matched at a time.
 BLOCK = 4000
 #: Least cosine of a candidate; least share of the passage in order; least share of the answer.
 MIN_COSINE, MIN_COMMON, MIN_ANSWER = 0.6, 0.6, 0.5
@@ -43,8 +45,16 @@ def _feature(word: bytes) -> int:
     return crc32(word) % FEATURES
 
 
-def _counts(text: str) -> tuple[np.ndarray, np.ndarray]:
-    return np.unique([_feature(w) for w in plain_words(text) if w], return_counts=True)
+def _counts(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    return np.unique([_feature(w) for w in words], return_counts=True)
+
+
+def pieces(text: str) -> list[list[bytes]]:
+    """A passage's words in even pieces that a window can cover; one piece up to half a window more."""
+    words = [w for w in plain_words(text) if w]
+    n = max(1, (len(words) + WINDOW // 2) // WINDOW)
+    cuts = [len(words) * k // n for k in range(n + 1)]
+    return [words[a:b] for a, b in zip(cuts, cuts[1:]) if a < b]
 
 
 def _document_frequency(docs: DataFrame, wanted: np.ndarray) -> tuple[np.ndarray, int]:
@@ -78,10 +88,10 @@ def _document_frequency(docs: DataFrame, wanted: np.ndarray) -> tuple[np.ndarray
 
 
 def latent_space(passages: DataFrame, features: np.ndarray, idf: np.ndarray, dims: int = DIMS, rounds: int = 2) -> np.ndarray:
-    """TF-IDF weighted right singular vectors of the passages, one row per feature.
+    """TF-IDF weighted right singular vectors of the passages' pieces, one row per feature.
 
     Randomised subspace iteration: each round multiplies the basis by the
-    passages' Gram matrix.  Every partition returns its share of the product,
+    pieces' Gram matrix.  Every partition returns its share of the product,
     summed by Spark; only the features x dims result is orthonormalised here.
     """
     dims = min(dims, len(features))
@@ -91,13 +101,12 @@ def latent_space(passages: DataFrame, features: np.ndarray, idf: np.ndarray, dim
         def multiply(batches: Iterator[pa.RecordBatch], basis: np.ndarray = basis) -> Iterator[pa.RecordBatch]:
             total = np.zeros_like(basis)
             for batch in batches:
-                for text in batch.column(0).to_pylist():
-                    ids, n = _counts(text or "")
-                    if len(ids):
-                        at = np.searchsorted(features, ids)
-                        weights = (n * idf[at]).astype(np.float32)
-                        weights /= np.linalg.norm(weights) or 1
-                        total[at] += np.outer(weights, weights @ basis[at])
+                for piece in chain.from_iterable(pieces(t or "") for t in batch.column(0).to_pylist()):
+                    ids, n = _counts(piece)
+                    at = np.searchsorted(features, ids)
+                    weights = (n * idf[at]).astype(np.float32)
+                    weights /= np.linalg.norm(weights) or 1
+                    total[at] += np.outer(weights, weights @ basis[at])
             at = np.flatnonzero(total.any(axis=1))
             yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(list(total[at]), pa.list_(pa.float32()))], names=["at", "row"])
 
@@ -131,14 +140,16 @@ class Matcher:
         self.table = np.vstack([np.zeros((1, table.shape[1]), np.float32), table])
         self.known: dict[bytes, int] = {}
         self.items = []
+        self.owner = []  # the item that each piece is from
         vectors = []
         for item_id, text, answer in items:
-            words = [w for w in plain_words(text) if w]
-            if not words:
+            parts = pieces(text)
+            if not parts:
                 continue
+            self.owner += [len(self.items)] * len(parts)
             last = [s for s in text.replace("\n", " ").rstrip(" .").split(". ") if s][-1:]
-            self.items.append((item_id, words, [w for w in plain_words(answer or "".join(last)) if w]))
-            vectors.append(self.table[[self.place[_feature(w)] for w in words]].sum(axis=0))
+            self.items.append((item_id, sum(parts, []), [w for w in plain_words(answer or "".join(last)) if w]))
+            vectors += [self.table[[self.place[_feature(w)] for w in p]].sum(axis=0) for p in parts]
         vectors = np.array(vectors, np.float32).reshape(-1, table.shape[1])
         self.norms = np.maximum(np.linalg.norm(vectors, axis=1), 1e-9)
         self.units = (vectors / self.norms[:, None]).T
@@ -166,20 +177,27 @@ class Matcher:
         norms = np.linalg.norm(latent, axis=1)
         strong = np.flatnonzero(norms >= 0.4 * self.norms.min())
         found: dict[int, dict] = {}
+        checked = set()
         for at in range(0, len(strong), 1024):
             some = strong[at : at + 1024]
             dots = latent[some] @ self.units
             near = (dots >= MIN_COSINE * norms[some, None]) & (dots >= 0.4 * self.norms)
-            for w, i in zip(*np.nonzero(near)):
+            for w, p in zip(*np.nonzero(near)):
+                i = self.owner[p]
                 item_id, words, answer = self.items[i]
-                start = int(starts[some[w]])
                 margin = len(words)
-                region = [x.strip(_MARKS) for x in raw[max(0, start - margin) : start + WINDOW + margin]]
+                # Neighbouring windows over a long passage share one region.
+                shared = max(STEP, margin // 2 // STEP * STEP)
+                start = int(starts[some[w]]) // shared * shared
+                if (i, start) in checked:
+                    continue
+                checked.add((i, start))
+                region = [x.strip(_MARKS) for x in raw[max(0, start - margin) : start + shared - STEP + WINDOW + margin]]
                 common = common_length(words, region) / len(words)
                 if common < MIN_COMMON or common <= found.get(i, {"common": 0})["common"]:
                     continue
                 if not answer or common_length(answer, region) >= MIN_ANSWER * len(answer):
-                    found[i] = {"item_id": item_id, "cosine": float(dots[w, i] / norms[some[w]]), "common": common}
+                    found[i] = {"item_id": item_id, "cosine": float(dots[w, p] / norms[some[w]]), "common": common}
         return list(found.values())
 
     def column(self) -> Callable[[pa.Array], pa.Array]:
@@ -193,13 +211,14 @@ class Matcher:
 
 
 def _blocks(benchmark: DataFrame) -> Iterator[list[tuple[int, str, str | None]]]:
-    """The benchmark's items, at most ``BLOCK`` at a time."""
-    block = []
+    """The benchmark's items, as many at a time as have ``BLOCK`` pieces."""
+    block, size = [], 0
     for row in benchmark.toLocalIterator():
         block.append(tuple(row))
-        if len(block) == BLOCK:
+        size += max(1, len(pieces(row["text"])))
+        if size >= BLOCK:
             yield block
-            block = []
+            block, size = [], 0
     if block:
         yield block
 
@@ -208,7 +227,7 @@ def _searches(docs: DataFrame, benchmark: DataFrame) -> Iterator[Callable[..., C
     """For each block of the benchmark: a function from a text column to the leaks found in it."""
     answer = F.col("answer").cast("string") if "answer" in benchmark.columns else F.lit(None).cast("string")
     items = benchmark.select("item_id", "text", answer.alias("answer")).where("text IS NOT NULL")
-    words = F.arrow_udf(lambda texts: pa.array([_counts(t)[0] for t in texts.to_pylist()], pa.list_(pa.int64())), "array<bigint>")
+    words = F.arrow_udf(lambda texts: pa.array([_counts([w for w in plain_words(t) if w])[0] for t in texts.to_pylist()], pa.list_(pa.int64())), "array<bigint>")
     used = items.select(F.explode(words("text")).alias("feature")).distinct()
     features = np.sort(used.toArrow()["feature"].to_numpy())  # FEATURES at most
     if not len(features):

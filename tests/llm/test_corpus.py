@@ -353,6 +353,17 @@ def test_copied_and_paraphrased_passages_are_found(spark):
     assert leaks.find_leaks(docs, benchmark.limit(0)).count() == 0
 
 
+def test_long_passages_are_found(spark):
+    rng = random.Random(8)
+    items = [_sentence(rng, n, 5000) for n in (100, 200, 400) * 4]
+    texts = [_sentence(rng, 300, 5000) for _ in range(40)]
+    for i, item in enumerate(items):
+        texts[i] = f"{texts[i]} {item} {texts[i + 20]}"
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id bigint, text string")
+    found = leaks.find_leaks(_docs(spark, texts), benchmark).collect()
+    assert {(r.doc_id, r.item_id, r.common) for r in found} == {(i, i, 1.0) for i in range(len(items))}
+
+
 def test_common_subsequence_length():
     rng = random.Random(0)
     for _ in range(200):
