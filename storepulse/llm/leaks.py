@@ -6,7 +6,7 @@ benchmark's vectors, computed as sums over Spark's partitions, gives a latent
 space in which words outside the benchmark vanish.  Windows of every document
 are compared there by cosine with the passages, long ones cut into pieces of a
 window's size, and the candidates are checked word by word: a long enough common
-subsequence with the whole passage, and the answer in it.
+subsequence with the whole passage, and the answer if the benchmark gives one.
 
 Every document is read whole; the benchmark is the query set, matched in blocks of bounded
 size.  What travels to the tasks is the latent table, whose size is bounded by the number
@@ -147,8 +147,7 @@ class Matcher:
             if not parts:
                 continue
             self.owner += [len(self.items)] * len(parts)
-            last = [s for s in text.replace("\n", " ").rstrip(" .").split(". ") if s][-1:]
-            self.items.append((item_id, sum(parts, []), [w for w in plain_words(answer or "".join(last)) if w]))
+            self.items.append((item_id, sum(parts, []), [w for w in plain_words(answer or "") if w]))
             vectors += [self.table[[self.place[_feature(w)] for w in p]].sum(axis=0) for p in parts]
         vectors = np.array(vectors, np.float32).reshape(-1, table.shape[1])
         self.norms = np.maximum(np.linalg.norm(vectors, axis=1), 1e-9)
@@ -242,8 +241,8 @@ def _searches(docs: DataFrame, benchmark: DataFrame) -> Iterator[Callable[..., C
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """doc_id, item_id, cosine and common for every benchmark passage found in a document.
 
-    ``benchmark`` needs item_id and text, and may have ``answer``; without one, a
-    passage's last sentence stands for it.  ``common`` is the share of the
+    ``benchmark`` needs item_id and text, and may have ``answer``; where it gives
+    one, a document must hold that too.  ``common`` is the share of the
     passage's words that the document has in order.  Null and empty texts, on
     either side, never match; repeated rows give repeated results.
     """

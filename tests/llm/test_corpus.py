@@ -364,6 +364,17 @@ def test_long_passages_are_found(spark):
     assert {(r.doc_id, r.item_id, r.common) for r in found} == {(i, i, 1.0) for i in range(len(items))}
 
 
+def test_only_a_given_answer_is_required(spark):
+    rng = random.Random(4)
+    body = _sentence(rng, 40, 5000)
+    docs = _docs(spark, [f"{_sentence(rng, 90, 5000)} {body} {_sentence(rng, 90, 5000)}", _sentence(rng, 200, 5000)])
+    rows = [(0, f"{body}. Seventeen.", None), (1, body, "seventeen"), (2, body, body[-20:])]
+    benchmark = spark.createDataFrame(rows, "item_id bigint, text string, answer string")
+    assert {(r.doc_id, r.item_id) for r in leaks.find_leaks(docs, benchmark).collect()} == {(0, 0), (0, 2)}
+    found = leaks.find_leaks(docs, benchmark.drop("answer")).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(0, 0), (0, 1), (0, 2)}
+
+
 def test_common_subsequence_length():
     rng = random.Random(0)
     for _ in range(200):
