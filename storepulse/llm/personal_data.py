@@ -28,12 +28,15 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _DIGITS = re.compile(r"[0-9]+")
 #: After an identifier cue: up to a few marks, then the identifier.
 _ACCOUNT = re.compile(r"[ \t]{0,3}(?:no\.?|number|#)?[ \t:=#]{0,4}([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{2,4}){3,8}|[0-9][0-9-]{5,32}[0-9])(?![A-Za-z0-9])", re.I)
-_SECRET = re.compile(r"[\"']?[ \t]{0,3}[:=][ \t]{0,3}[\"']?([A-Za-z0-9_/+.~-]{12,512})")
-_LOGIN = re.compile(r"([^\s/?#@:]{1,256}:[^\s/?#@]{1,256})@")
+_SECRET = re.compile(r"[\"']?[ \t]{0,3}[:=][ \t]{0,3}[\"']?([A-Za-z0-9_/+.~-]{12,}={0,2})")
+#: A password may hold any mark but quotes; unless quoted, marks that close a phrase don't end it.
+_PASSWORD = re.compile(r"[\"']?[ \t]{0,3}[:=][ \t]{0,3}[\"']?([!#-&(-~]{4,}(?:(?=[\"'])|(?<![.,;:)>\]}])))")
+_LOGIN = re.compile(r"([^\s/?#@:]+:[^\s/?#@]+)@")
 
 _CUES = {
     "account": ("account", "acct", "iban"),
-    "secret": ("token", "secret", "password", "passwd", "api_key", "apikey", "api-key", "access_key"),
+    "password": ("password", "passwd"),
+    "secret": ("token", "secret", "api_key", "apikey", "api-key", "access_key"),
 }
 
 
@@ -92,13 +95,13 @@ def find_personal_data(text: str) -> list[tuple[str, int, int]]:
                 past["phone"] = m.end()
                 if 9 <= sum(c.isdigit() for c in m[0]) <= 15:
                     spans["phone"].append(m.span())
-        elif after >= past[cue]:
-            pattern = {"account": _ACCOUNT, "secret": _SECRET, "login": _LOGIN}[cue]
+        elif after >= past[kind := "secret" if cue == "password" else cue]:
+            pattern = {"account": _ACCOUNT, "secret": _SECRET, "password": _PASSWORD, "login": _LOGIN}[cue]
             if m := pattern.match(text, after):
-                past[cue] = m.end(1)
+                past[kind] = m.end(1)
                 # A secret mixes digits with letters; plain words after a colon are prose.
-                if cue != "secret" or (re.search(r"[0-9]", m[1]) and re.search(r"[A-Za-z]", m[1])):
-                    spans[cue].append(m.span(1))
+                if kind != "secret" or (re.search(r"[0-9]", m[1]) and re.search(r"[A-Za-z]", m[1])):
+                    spans[kind].append(m.span(1))
     return [(k, *s) for k in KINDS for s in spans[k]]
 
 

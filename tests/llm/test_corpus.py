@@ -248,6 +248,21 @@ def test_address_parts_may_have_any_number_of_leading_zeros():
     assert personal_data.find_personal_data(text)[0] == ("ip", 0, len(text))
 
 
+def test_secrets_are_masked_to_their_end():
+    # All credentials here are made up for the test.
+    signed, long = "eyJ0.a1-_" * 222 + "Zz", "p4" * 400
+    cases = {
+        f"token: {signed} end": ("secret", signed),
+        "password: hunter2ab, then": ("secret", "hunter2ab"),
+        '{"password":"a1!b&c."}': ("secret", "a1!b&c."),
+        f"see https://joe:{long}@ex.org/x": ("login", f"joe:{long}"),
+    }
+    for text, (kind, value) in cases.items():
+        start = text.index(value)
+        assert (kind, start, start + len(value)) in personal_data.find_personal_data(text), text[:40]
+    assert personal_data.find_personal_data("password: nothing to see here") == []
+
+
 def test_cues_add_identifiers_and_masks_cover_them(spark):
     text = 'é mail me@ex.org or https://joe:pw1@ex.org/x\ntoken = "ab12cd34ef56ab78" IBAN DE89 3704 0044 0532 0130 00. secret: nothing to see here'
     found = {(k, text[s:e]) for k, s, e in personal_data.find_personal_data(text)}
