@@ -3,7 +3,8 @@
 Each text gives a vector of transformed statistics.  For every language and
 source, the centre and covariance of the vectors are estimated on the part of
 the group with the smallest covariance determinant: starting from medians, each
-step keeps the closest three quarters of the group and estimates again.  Texts
+step keeps the closest half of the group, so that junk short of half can't shape
+the estimate, and estimates again.  Texts
 too far from their group's centre, by Mahalanobis distance, are rejected.
 
 A step is two aggregates over the statistics (a quantile sketch and sums of
@@ -135,7 +136,7 @@ def _estimate(rows: DataFrame) -> DataFrame:
 
 
 def judge_texts(
-    docs: DataFrame, min_words: int = 20, max_repeat_percent: int = 30, core: float = 0.75, steps: int = 3
+    docs: DataFrame, min_words: int = 20, max_repeat_percent: int = 30, core: float = 0.5, steps: int = 3
 ) -> DataFrame:
     """Statistics and verdict for every document, one row per input row.
 

@@ -206,6 +206,15 @@ def test_text_statistics_and_outliers(spark, texts):
     assert sum(clean) == len(clean)
 
 
+def test_a_third_of_junk_copies_is_rejected(spark):
+    rng = random.Random(5)
+    clean = [_sentence(rng, rng.randrange(40, 120)) for _ in range(200)]
+    junk = " | ".join(_sentence(rng, 1) + "###" for _ in range(60))  # made up for the test
+    rows = text_rules.judge_texts(_docs(spark, [*clean, *[junk] * 100])).collect()
+    assert not any(r.base_failed for r in rows)
+    assert {r.doc_id for r in rows if r.kept} == set(range(200))
+
+
 # Personal data
 
 
