@@ -101,4 +101,4 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
 
 def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
     """How well the corpus's own n-grams predict every document."""
-    return ngram_scores.score_documents(_table(spark, root, "documents"))
+    return ngram_scores.score_documents(_table(spark, root, "documents"), order=3)

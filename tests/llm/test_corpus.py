@@ -23,6 +23,7 @@ from storepulse.llm import (
     ngram_scores,
     personal_data,
     quality_model,
+    queries,
     text_rules,
     tokens,
     url_rules,
@@ -437,6 +438,12 @@ def test_backoff_scores_match_brute_force(spark, texts, order, monkeypatch):
 # Empty tables
 
 
+def test_scrambled_common_pairs_score_below_fluent_text(spark, tmp_path):
+    _docs(spark, ["a b y", *["a b x", "c b y"] * 30]).write.parquet(f"{tmp_path}/documents.parquet")
+    scores = {r.doc_id: r.score for r in queries.language_model_scores(spark, str(tmp_path)).collect()}
+    assert scores[0] < min(scores[1], scores[2])
+
+
 def test_empty_tables_give_empty_results(spark):
     docs = spark.createDataFrame([], DOCS)
     labels = spark.createDataFrame([], "doc_id bigint, quality int")
