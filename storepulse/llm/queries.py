@@ -19,6 +19,8 @@ from storepulse.llm import (
     ngram_scores,
     personal_data,
     quality_model,
+    ranked_search,
+    similar_groups,
     text_rules,
     tokens,
     url_rules,
@@ -102,3 +104,14 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
     """How well the corpus's own n-grams predict every document."""
     return ngram_scores.score_documents(_table(spark, root, "documents"), order=3)
+
+
+def similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents that share 85% of their 3-word shingles, and the one of each group to keep."""
+    groups = similar_groups.similar_text_groups(_table(spark, root, "documents"), shingle_words=3, percent=85)
+    return groups.select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
+
+
+def benchmark_matches(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents that match each benchmark passage best."""
+    return ranked_search.best_documents(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
