@@ -32,12 +32,13 @@ TERM = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _PLAIN = bytes(ord(chr(c).lower()) if c > 127 or chr(c).isalnum() else 32 for c in range(128)) + bytes(range(128, 256))
 
-BITS = 4  # signature bits set by one entry
-ROOM = 12  # signature bits for one entry, at least
+BITS = 8  # signature bits set by one entry
+ROOM = 14  # signature bits for one entry, at least
 BLOCK_DOCS = 2048
 BLOCK_BITS = 1 << 27
 POOL_BYTES = 16 << 20  # of text, dealt into blocks at a time
 QUERY_TERMS = 1 << 14  # in one block of queries
+TRIED = 4  # documents scored to find the lowest score that matters, for each one wanted
 
 #: Term frequencies with signature bits of their own.
 STEPS = [1, 2, 3, 4]
@@ -76,11 +77,12 @@ def _blocks(pool: list[tuple[int | None, str]]) -> Iterator[pa.RecordBatch]:
             continue
         counts = Counter(words)
         frequency.update(counts.keys())
-        for w in counts.keys() - known.keys():
-            known[w] = xxhash.xxh3_64_intdigest(w)
+        for w in counts:
+            if w not in known:
+                known[w] = xxhash.xxh3_64_intdigest(w)
         hashes = np.fromiter(map(known.__getitem__, counts), np.uint64, len(counts))
         reached = np.searchsorted(_STEPS, np.fromiter(counts.values(), np.int64, len(counts)), "right")
-        width = 1 << max(6, int(ROOM * reached.sum()).bit_length())
+        width = 1 << max(8, int(ROOM * reached.sum()).bit_length())
         digest = xxhash.xxh3_128_digest(b" ".join(words))
         classes.setdefault(width, []).append((doc_id, len(words), seen[digest], text, hashes, reached))
         seen[digest] += 1
@@ -164,13 +166,13 @@ class Queries:
         return total
 
 
-def _highest(index: DataFrame, queries: Queries, k: int) -> DataFrame:
+def _highest(index: DataFrame, queries: Queries, k: int, copies: int) -> DataFrame:
     """The ``k`` documents of each task with the highest bounds for each query: query, block, place, bound."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         best = np.zeros((len(queries.ids), k))
         where = np.zeros((len(queries.ids), k, 2), np.int64)
-        for block, bounds in _bounds(batches, queries, k):
+        for block, bounds in _bounds(batches, queries, copies):
             places = np.zeros((len(queries.ids), bounds.shape[1], 2), np.int64)
             places[:, :, 0], places[:, :, 1] = block, np.arange(bounds.shape[1])
             bounds, places = np.hstack([best, bounds]), np.hstack([where, places])
@@ -263,7 +265,7 @@ def best_documents(docs: DataFrame, queries: DataFrame, k: int = 10) -> DataFram
     n_docs, n_words = size.agg(F.sum("docs"), F.sum("words")).first()
     for block in _weighted(items, index, n_docs or 0):
         batch = Queries(block, n_docs, n_words)
-        first = _ranked(_highest(index, batch, k), k, F.desc("bound"), F.col("block"), F.col("place"))
+        first = _ranked(_highest(index, batch, TRIED * k, k), TRIED * k, F.desc("bound"), F.col("block"), F.col("place"))
         lowest = _scored(index, batch, first, k).groupBy("query").agg(F.count("*"), F.min("score")).collect()  # one row per query of the block
         enough = {query: score for query, n, score in lowest if n == k}
         least = np.array([enough.get(i, 0) for i in batch.ids], np.float64)
