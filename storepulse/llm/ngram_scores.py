@@ -8,6 +8,10 @@ n-gram is, a batch sends one entry for it, and the numbers of batches and
 partitions grow with the corpus, so no task grows with it.  A batch sends rows
 only to partitions that its n-grams name, so the exchange grows with the
 n-grams, not with batches times partitions.
+
+Most n-grams occur once, in one batch.  So sorted codes travel as differences, in as
+few bytes as the largest one needs, and an answer holds what other batches add to a
+count, mostly nothing.  Counts take one bit where they are as usual.
 """
 
 from __future__ import annotations
@@ -22,19 +26,21 @@ from pyspark.sql import functions as F
 
 #: Text bytes in one batch, and behind one partition of the count table.
 BATCH_BYTES = 16 << 20
+#: Bits of an n-gram's code.  Among ten billion n-grams, one in seven million shares its code with another.
+CODE_BITS = 56
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 #: Stands for any word, so its count is the corpus length.
 _ANY = np.zeros(1, np.uint64)
 
 
 def gram_codes(text: str, order: int) -> list[np.ndarray]:
-    """64-bit codes of a text's 1-grams, 2-grams and so on; entry i of each starts at word i."""
+    """Codes of a text's 1-grams, 2-grams and so on; entry i of each starts at word i."""
     words = text.encode().split()
     first = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
     codes = [first]
     for k in range(1, order):
         codes.append(codes[-1][:-1] * _STEP + first[k:])
-    return codes
+    return [c >> np.uint64(64 - CODE_BITS) for c in codes]
 
 
 def _distinct(texts: Iterable[str | None], order: int) -> tuple[np.ndarray, np.ndarray, list[list[np.ndarray]]]:
@@ -48,6 +54,39 @@ def _distinct(texts: Iterable[str | None], order: int) -> tuple[np.ndarray, np.n
     return codes, counts, grams
 
 
+def pack_codes(codes: np.ndarray) -> bytes:
+    """Ascending codes as differences of equal width."""
+    steps = np.diff(codes, prepend=np.uint64(0))
+    first, steps[0] = steps[0], 0
+    width = max(1, (int(steps.max()).bit_length() + 7) // 8)
+    return first.tobytes() + steps.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].tobytes()
+
+
+def unpack_codes(packed: bytes, n: int) -> np.ndarray:
+    steps = np.zeros((n, 8), np.uint8)
+    width = (len(packed) - 8) // n
+    steps[:, :width] = np.frombuffer(packed, np.uint8, offset=8).reshape(n, width)
+    codes = steps.view("<u8").ravel()
+    codes[0] = np.frombuffer(packed, "<u8", 1)[0]
+    return np.cumsum(codes, dtype=np.uint64)
+
+
+def pack_counts(counts: np.ndarray, usual: int) -> tuple[bytes, np.ndarray]:
+    """One bit for each count, one byte more for those other than ``usual``, and those too large for that."""
+    other = counts != usual
+    rest = counts[other]
+    return np.packbits(other).tobytes() + np.minimum(rest, 255).astype(np.uint8).tobytes(), rest[rest >= 255]
+
+
+def unpack_counts(packed: bytes, large: np.ndarray, n: int, usual: int) -> np.ndarray:
+    other = np.unpackbits(np.frombuffer(packed, np.uint8, (n + 7) // 8), count=n).astype(bool)
+    rest = np.frombuffer(packed, np.uint8, offset=(n + 7) // 8).astype(np.int64)
+    rest[rest == 255] = large
+    counts = np.full(n, usual, np.int64)
+    counts[other] = rest
+    return counts
+
+
 def score_words(totals: list[np.ndarray], corpus: int, backoff: float, min_count: int) -> float:
     """Sum of the log scores of a text's words, given the corpus counts of its n-grams.
 
@@ -75,26 +114,33 @@ def score_documents(docs: DataFrame, order: int = 2, backoff: float = 0.4, min_c
     bits = max(1, int(size // BATCH_BYTES).bit_length())
     batch = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << bits)).alias("batch")
     dealt = docs.select(batch, "doc_id", "text")
+    packed = [("n", pa.int64()), ("counts", pa.binary()), ("large", pa.list_(pa.int64()))]
 
     def send(rows: pa.Table) -> pa.Table:
         codes, counts, _ = _distinct(rows["text"].to_pylist(), order)
-        parts, starts = np.unique(codes >> np.uint64(64 - bits), return_index=True)
-        ends = np.append(starts, len(codes)).astype(np.int32)
-        lists = [pa.ListArray.from_arrays(ends, v) for v in (codes.view(np.int64), counts.astype(np.int32))]
-        keys = [pa.array(parts.astype(np.int64)), pa.array(np.full(len(parts), rows["batch"][0].as_py()))]
-        return pa.table([*keys, *lists], names=["part", "batch", "codes", "counts"])
+        parts, starts = np.unique(codes >> np.uint64(CODE_BITS - bits), return_index=True)
+        number, sent = rows["batch"][0].as_py(), []
+        for part, own, times in zip(parts.tolist(), np.split(codes, starts[1:]), np.split(counts, starts[1:])):
+            small, large = pack_counts(times, 1)
+            sent.append({"part": part, "batch": number, "n": len(own), "codes": pack_codes(own), "counts": small, "large": large})
+        return pa.Table.from_pylist(sent, pa.schema([("part", pa.int64()), ("batch", pa.int64()), ("codes", pa.binary()), *packed]))
 
     def add_up(rows: pa.Table) -> pa.Table:
-        rows = rows.combine_chunks()
-        codes, counts = (np.concatenate([c.values.slice(c.offsets[0].as_py(), c.offsets[-1].as_py() - c.offsets[0].as_py()).to_numpy() for c in rows[n].chunks]) for n in ("codes", "counts"))
-        _, places = np.unique(codes, return_inverse=True)
-        totals = np.bincount(places, weights=counts).astype(np.int64)[places]
-        ends = np.concatenate([[0], np.cumsum(rows["codes"].combine_chunks().value_lengths().to_numpy())]).astype(np.int32)
-        return pa.table([rows["part"], rows["batch"], pa.ListArray.from_arrays(ends, totals)], names=["part", "batch", "totals"])
+        sent = zip(*(rows[c].to_pylist() for c in ("n", "codes", "counts", "large")))
+        codes, counts = zip(*((unpack_codes(c, n), unpack_counts(v, large, n, 1)) for n, c, v, large in sent))
+        _, places = np.unique(np.concatenate(codes), return_inverse=True)
+        totals = np.bincount(places, weights=np.concatenate(counts)).astype(np.int64)
+        answers, at = [], 0
+        for part, number, own in zip(rows["part"], rows["batch"], counts):
+            small, large = pack_counts(totals[places[at : at + len(own)]] - own, 0)
+            answers.append({"part": part.as_py(), "batch": number.as_py(), "n": len(own), "counts": small, "large": large})
+            at += len(own)
+        return pa.Table.from_pylist(answers, pa.schema([("part", pa.int64()), ("batch", pa.int64()), *packed]))
 
     def score(rows: pa.Table, answers: pa.Table) -> pa.Table:
-        codes, _, grams = _distinct(rows["text"].to_pylist(), order)
-        totals = np.concatenate([t.values.to_numpy() for t in answers.sort_by("part")["totals"]])
+        codes, totals, grams = _distinct(rows["text"].to_pylist(), order)
+        answers = answers.sort_by("part")
+        totals += np.concatenate([unpack_counts(c, large, n, 0) for n, c, large in zip(*(answers[c].to_pylist() for c in ("n", "counts", "large")))])
         corpus, scores = int(totals[np.searchsorted(codes, _ANY)[0]]), []
         for own in grams:
             found = [totals[np.searchsorted(codes, c)] for c in own]
@@ -102,7 +148,7 @@ def score_documents(docs: DataFrame, order: int = 2, backoff: float = 0.4, min_c
         n_words = pa.array([len(own[0]) for own in grams], pa.int64())
         return pa.table([rows["doc_id"], n_words, pa.array(scores, pa.float64())], names=["doc_id", "n_words", "score"])
 
-    sent = dealt.groupBy("batch").applyInArrow(send, "part bigint, batch bigint, codes array<bigint>, counts array<int>")
-    answers = sent.groupBy("part").applyInArrow(add_up, "part bigint, batch bigint, totals array<bigint>")
+    sent = dealt.groupBy("batch").applyInArrow(send, "part bigint, batch bigint, codes binary, n bigint, counts binary, large array<bigint>")
+    answers = sent.groupBy("part").applyInArrow(add_up, "part bigint, batch bigint, n bigint, counts binary, large array<bigint>")
     both = dealt.groupBy("batch").cogroup(answers.groupBy("batch"))
     return both.applyInArrow(score, "doc_id bigint, n_words bigint, score double")

@@ -16,7 +16,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from storepulse.llm import ranked_search, repeats, similar_groups
+from storepulse.llm import ngram_scores, ranked_search, repeats, similar_groups
 
 DOCS = "doc_id bigint, text string"
 TERM = re.compile(ranked_search.TERM)
@@ -198,3 +198,17 @@ def test_repeats_are_collapsed_and_summarised(spark):
     assert found[1].collapsed_sha256 == hashlib.sha256(b"a b c").hexdigest()
     for i in (2, 3, 4, 5):
         assert tuple(found[i])[1:7] == (0, None, None, None, None, hashlib.sha256(b"").hexdigest())
+
+
+# Packed n-gram counts
+
+
+def test_packed_codes_and_counts_come_back():
+    rng = np.random.default_rng(3)
+    for n in (1, 2, 1000):
+        for top in (3 * n, 1 << 40, (1 << 64) - 1):
+            codes = np.unique(rng.integers(0, top, n, np.uint64, endpoint=True))
+            assert (ngram_scores.unpack_codes(ngram_scores.pack_codes(codes), len(codes)) == codes).all()
+        for usual in (0, 1):
+            counts = np.maximum(usual, rng.integers(-500, 500, n))
+            assert (ngram_scores.unpack_counts(*ngram_scores.pack_counts(counts, usual), n, usual) == counts).all()
