@@ -128,12 +128,16 @@ class KeyedTable:
     def folders(self, spark: SparkSession, column: str, values: Sequence[object]) -> DataFrame:
         """Every stored row whose first partition column has one of ``values``.
 
-        Only those folders are listed, so the cost does not grow with the
-        table; at least one of them must exist.
+        Only those folders are listed, so the cost does not grow with the table.
         """
         names = ",".join(str(v) for v in values)
         reader = spark.read.schema(self._stored_schema()).option("basePath", self.path)
-        return reader.parquet(f"{self.path}/{column}={{{names}}}")
+        try:
+            return reader.parquet(f"{self.path}/{column}={{{names}}}")
+        except Exception as err:
+            if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
+                raise
+            return spark.createDataFrame([], self._stored_schema())
 
     def read(self, spark: SparkSession) -> DataFrame:
         """One row per key: the winner under the table's ordering."""

@@ -167,7 +167,7 @@ def report_dates(spark: SparkSession, root: str) -> DataFrame:
     return dates.withColumn("yesterday", yesterday("report_date"))
 
 
-_VALID_ORDERS_SQL = """
+VALID_ORDERS_SQL = """
 WITH latest AS (
   SELECT * FROM order_info QUALIFY row_number() OVER (PARTITION BY id ORDER BY seq DESC) = 1
 ),
@@ -181,22 +181,22 @@ orders AS (
     AND try_strptime(create_time, '%Y-%m-%d %H:%M:%S') IS NOT NULL
 )"""
 
-GMV_TOTAL_SQL = _VALID_ORDERS_SQL + """
+GMV_TOTAL_SQL = VALID_ORDERS_SQL + """
 SELECT create_date, CAST(sum(amount) AS DOUBLE) AS gmv, CAST(count(*) AS BIGINT) AS orders
 FROM orders GROUP BY create_date
 """
 
-GMV_HOURLY_SQL = _VALID_ORDERS_SQL + """
+GMV_HOURLY_SQL = VALID_ORDERS_SQL + """
 SELECT create_date, create_hour, CAST(sum(amount) AS DOUBLE) AS gmv
 FROM orders GROUP BY create_date, create_hour
 """
 
-SALES_BY_PROVINCE_SQL = _VALID_ORDERS_SQL + """
+SALES_BY_PROVINCE_SQL = VALID_ORDERS_SQL + """
 SELECT province_id, CAST(count(*) AS BIGINT) AS orders, CAST(sum(amount) AS DOUBLE) AS amount
 FROM orders GROUP BY province_id
 """
 
-ORDERS_ON_DATE_SQL = _VALID_ORDERS_SQL + """
+ORDERS_ON_DATE_SQL = VALID_ORDERS_SQL + """
 SELECT id, user_id, order_status, province_id, create_time, create_hour, amount
 FROM orders WHERE create_date = DATE '2026-03-08'
 """
