@@ -259,3 +259,36 @@ def test_money_text_ends_where_the_number_ends(spark):
 
     df = spark.createDataFrame([("12.5",), ("12.5\n",)], "t string").select(money_from_text("t").alias("m"))
     assert [r.m is None for r in df.collect()] == [False, True]
+
+
+def test_windows_take_any_clock_but_alerts_need_a_day(spark):
+    # Made-up claims by a device whose clock is beyond the year 9999.
+    rows = [{**action("d1", f"u{i}", "coupon", 0, i), "ts": 10**15 + i} for i in range(3)]
+    root = write_tables(spark, {"action_log": rows})
+    for fn in (alerts.sliding_window, alerts.device_window_activity, alerts.coupon_alert_rule):
+        assert fn(spark, root).count() == 60
+    assert alerts.alert_keys(spark, root).count() == 0
+
+
+def test_a_sale_gets_the_newest_buyer_version_of_its_time(spark):
+    import random
+
+    from storepulse.streaming.orders import enrich_as_of
+
+    # Made-up versions and sales; several share an instant, and some sales name no or an unknown buyer.
+    draw = random.Random(5)
+    users = [(draw.choice("ab"), at(draw.randrange(9)), seq, f"level{seq}") for seq in range(12)]
+    sales = [(f"l{n}", n, n, draw.choice(["a", "b", "c", None]), at(draw.randrange(9)), at(draw.randrange(9))) for n in range(60)]
+    versions = spark.createDataFrame(users, "id string, arrival_ts timestamp, seq bigint, user_level string").selectExpr(
+        "*", "'F' AS gender", "'2000-01-01' AS birthday"
+    )
+    pairs = spark.createDataFrame(
+        sales, "order_detail_id string, line_seq bigint, order_seq bigint, user_id string, o_ts timestamp, l_ts timestamp"
+    )
+    expected = {
+        line: max(((seq, level) for u, t, seq, level in users if u == buyer and t <= max(o, l)), default=(None, None))[1]
+        for line, _, _, buyer, o, l in sales
+    }
+    found = enrich_as_of(pairs, versions).collect()
+    assert {r.order_detail_id: r.user_level for r in found} == expected and len(found) == len(sales)
+    assert all(r.user_matched == (r.user_level is not None) for r in found)
