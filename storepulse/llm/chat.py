@@ -17,12 +17,12 @@ from pyspark.sql import functions as F
 
 from storepulse.llm.common import stored
 
-#: Turn numbers in one block of hashing and in one rendered part.
+#: Turn numbers in one block of hashing, and in one rendered part unless chosen otherwise.
 BLOCK_TURNS = 512
 
 
-def _block(turn: Column) -> Column:
-    return F.floor(F.coalesce(turn, F.lit(0)) / BLOCK_TURNS)
+def _block(turn: Column, turns: int | None = None) -> Column:
+    return F.floor(F.coalesce(turn, F.lit(0)) / (turns or BLOCK_TURNS))
 
 
 def maximal_conversations(turns: DataFrame) -> DataFrame:
@@ -59,12 +59,13 @@ def maximal_conversations(turns: DataFrame) -> DataFrame:
     return full.join(prefixes, ["h1", "h2"], "left_anti").select("conv_id", "n_turns", "n_equal")
 
 
-def render_chats(turns: DataFrame, begin: str = "<|im_start|>", end: str = "<|im_end|>") -> DataFrame:
+def render_chats(turns: DataFrame, begin: str = "<|im_start|>", end: str = "<|im_end|>", part_turns: int | None = None) -> DataFrame:
     """Each maximal conversation as text with marked turns.
 
     Returns conv_id, part, n_turns (of the whole conversation), n_equal and
-    text.  A part holds the turns numbered from ``part * 512``, so only very
-    long conversations have more than one.  A null role is written as
+    text.  A part holds the turns numbered from ``part * part_turns`` (512 if not given), so only very
+    long conversations have more than one; choose a number above every turn's for
+    one row per conversation, each of which must then fit one task.  A null role is written as
     ``unknown``, a null text as empty.  Where a role or text holds a marker,
     its ``|`` are dropped, so no text can open or close a turn.
     """
@@ -81,7 +82,7 @@ def render_chats(turns: DataFrame, begin: str = "<|im_start|>", end: str = "<|im
     return (
         turns.select("conv_id", "turn", "role", "text").distinct()
         .join(kept, F.expr("conv_id <=> kept"))
-        .groupBy("conv_id", _block(F.col("turn")).alias("part"), "n_turns", "n_equal")
+        .groupBy("conv_id", _block(F.col("turn"), part_turns).alias("part"), "n_turns", "n_equal")
         .agg(F.array_sort(F.collect_list(F.struct("turn", "role", line.alias("line")))).alias("lines"))
         .select("conv_id", "part", "n_turns", "n_equal", F.array_join("lines.line", "").alias("text"))
     )

@@ -142,6 +142,19 @@ def connected(links: DataFrame) -> DataFrame:
             return labels
 
 
+def _rooted_groups(docs: DataFrame, shingle_words: int) -> DataFrame:
+    """doc_id, fingerprint, component_id and root, the smallest fingerprint of the row's group."""
+    hashed = F.arrow_udf(lambda texts: _fingerprints(texts, shingle_words), "bigint")
+    prints = stored(docs.select("doc_id", hashed("text").alias("fingerprint")), "simhash")
+    distinct = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first")), "simhash-distinct")
+    roots = connected(fingerprint_links(distinct)).withColumnRenamed("node", "fingerprint")
+    rooted = distinct.join(roots, "fingerprint", "left").select("fingerprint", "first", F.coalesce("root", "fingerprint").alias("root"))
+    rooted = stored(rooted, "simhash-roots")
+    smallest = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
+    groups = rooted.join(smallest, "root").select("fingerprint", "component_id", "root")
+    return prints.join(groups, "fingerprint").select("doc_id", "fingerprint", "component_id", "root")
+
+
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     """doc_id, fingerprint (bigint) and component_id, one row per input row.
 
@@ -150,32 +163,31 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     Texts without words, null included, have fingerprint 0 and are linked like
     any other.
     """
-    hashed = F.arrow_udf(lambda texts: _fingerprints(texts, shingle_words), "bigint")
-    prints = stored(docs.select("doc_id", hashed("text").alias("fingerprint")), "simhash")
-    distinct = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first")), "simhash-distinct")
-    roots = connected(fingerprint_links(distinct)).withColumnRenamed("node", "fingerprint")
-    rooted = distinct.join(roots, "fingerprint", "left").select("fingerprint", "first", F.coalesce("root", "fingerprint").alias("root"))
-    rooted = stored(rooted, "simhash-roots")
-    smallest = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
-    groups = rooted.join(smallest, "root").select("fingerprint", "component_id")
-    return prints.join(groups, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return _rooted_groups(docs, shingle_words).drop("root")
 
 
 def one_per_group(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     """``docs`` with one row of each group of near duplicates: the smallest doc_id.
 
-    Repeated rows of that id are one row; a group of only null ids keeps one row.
+    A row without an id stays only if its whole group has none; then one row of the
+    group stays.  Where an id repeats, each of its rows is judged by its own text.
     """
-    groups = near_duplicate_groups(docs.select("doc_id", "text"), shingle_words)
-    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    # Ids may repeat; only those rows are compared with each other.  The kept ids grow
-    # with the corpus, so they are merged with the texts at every size, never broadcast.
-    kept = stored(kept.groupBy(F.col("doc_id").alias("kept_id")).agg(F.count("*").alias("kept_rows")), "simhash-kept")
-    rows = docs.select(F.struct("*").alias("doc")).join(kept.hint("merge"), F.expr("doc.doc_id <=> kept_id"))
-    single = rows.where("kept_rows = 1").select("doc.*")
-    several = kept.where("kept_rows > 1")
-    if several.isEmpty():
-        return single
+    groups = _rooted_groups(docs.select("doc_id", "text"), shingle_words)
+    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy("root", F.col("doc_id").alias("kept_id"))
+    kept = stored(kept.agg(F.min("fingerprint").alias("kept_print")).drop("root"), "simhash-kept")
+    unclear = docs.groupBy(F.col("doc_id").alias("unclear_id")).agg(F.count("*").alias("n")).where("n > 1 OR unclear_id IS NULL")
+    unclear = stored(unclear.select("unclear_id"), "simhash-unclear-ids")
+    rows = docs.select(F.struct("*").alias("doc"))
+    # The kept ids grow with the corpus, so they are merged with the texts at every size, never broadcast.
+    by_id = F.expr("doc.doc_id = kept_id")
+    if unclear.isEmpty():
+        return rows.join(kept.hint("merge"), by_id).select("doc.*")
+    clear = kept.join(unclear, F.col("kept_id") == F.col("unclear_id"), "left_anti")
+    single = rows.join(clear.hint("merge"), by_id).select("doc.*")
+    # An id that doesn't name one row can't decide; the fingerprints of these rows do.
     hashed = F.arrow_udf(lambda texts: _fingerprints(texts, shingle_words), "bigint")
-    repeated = rows.where("kept_rows > 1").withColumn("fingerprint", F.when(F.col("kept_id").isNull(), hashed("doc.text")))
-    return single.unionByName(repeated.dropDuplicates(["kept_id", "fingerprint"]).select("doc.*"))
+    several = rows.where("doc.doc_id IS NULL").unionByName(
+        rows.join(unclear.hint("merge"), F.expr("doc.doc_id = unclear_id"), "left_semi")
+    )
+    several = several.select("doc", F.col("doc.doc_id").alias("id"), hashed("doc.text").alias("print")).dropDuplicates(["id", "print"])
+    return single.unionByName(several.join(kept.hint("merge"), F.expr("id <=> kept_id AND print = kept_print")).select("doc.*"))

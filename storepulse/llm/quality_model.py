@@ -100,9 +100,12 @@ def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> n
     The sample is the rows with the smallest hash of their id, so reruns agree.
     """
     usable = labels.where(F.col("quality").isin(0, 1) & F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id")))
-    sample = usable.select("doc_id", "quality").orderBy(F.xxhash64("doc_id"), "quality").limit(sample_rows)
-    rows = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("doc_id", "quality", F.arrow_udf(_features, "struct<ids: array<int>, weights: array<float>>")("text").alias("f"))
-    table = rows.select("doc_id", "quality", "f.*").toArrow().sort_by([("doc_id", "ascending"), ("quality", "ascending")])
+    sample = usable.select("doc_id", "quality").distinct().orderBy(F.xxhash64("doc_id"), "quality").limit(sample_rows)
+    features = F.arrow_udf(_features, "struct<ids: array<int>, weights: array<float>>")
+    rows = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("doc_id", "quality", F.xxhash64("text").alias("of"), features("text").alias("f"))
+    # An id may name many documents, so repeats go and the limit holds again before rows reach the driver.
+    rows = rows.dropDuplicates(["doc_id", "quality", "of"]).orderBy(F.xxhash64("doc_id"), "quality", "of").limit(sample_rows)
+    table = rows.select("doc_id", "quality", "of", "f.*").toArrow().sort_by([(c, "ascending") for c in ("doc_id", "quality", "of")])
     ids, weights, classes = (table[c].to_pylist() if c == "quality" else table[c] for c in ("ids", "weights", "quality"))
     return train((i.values.to_numpy(), w.values.to_numpy(), int(c)) for i, w, c in zip(ids, weights, classes))
 
@@ -153,5 +156,8 @@ def score_documents(docs: DataFrame, labels: DataFrame, threshold: float = 0.3)
 
 
 def good_documents(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) -> DataFrame:
-    """The rows of ``docs`` whose text scores at least ``threshold``."""
+    """The rows of ``docs`` whose text scores at least ``threshold``.
+
+    Null and empty texts are scored by the bias alone, so all of them stay or all go.
+    """
     return docs.where(score(F.col("text"), fit(docs, labels)) >= threshold)

@@ -10,6 +10,7 @@ import math
 import os
 import random
 import re
+from zlib import crc32
 
 import numpy as np
 import pytest
@@ -469,3 +470,31 @@ def test_stages_run_on_odd_tables(spark, odd):
     ids = {r.doc_id for r in mixed.select("doc_id").distinct().collect()}
     assert 0 < len(ids) < docs.count()
 
+
+
+def test_rows_without_a_clear_id_are_kept_by_their_text(spark):
+    # Made-up texts: null and repeated ids that copy each other or a document with an id.
+    a, b, c, d = ("one two three four", "red blue green pink", "sun moon star sky", "left right up down")
+    rows = [(5, a), (None, a), (None, b), (None, b), (7, c), (7, c), (7, a), (8, d), (8, c)]
+    kept = fuzzy_groups.one_per_group(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert sorted(((r.doc_id or 0, r.text) for r in kept)) == sorted([(5, a), (0, b), (7, c), (8, d)])
+
+
+def test_training_rows_stay_bounded_when_ids_repeat(spark, monkeypatch):
+    # Made-up documents: one id names many texts.
+    seen = []
+    monkeypatch.setattr(quality_model, "train", lambda rows: seen.extend(rows))
+    wanted = next(i for i in range(9) if crc32(str(i).encode()) % 5)
+    docs = spark.createDataFrame([(wanted, f"text {i % 4}") for i in range(40)], "doc_id bigint, text string")
+    labels = spark.createDataFrame([(wanted, 1)] * 3, "doc_id bigint, quality int")
+    quality_model.fit(docs, labels, sample_rows=1)
+    assert len(seen) == 1
+    quality_model.fit(docs, labels, sample_rows=10)
+    assert len(seen) == 5
+
+
+def test_a_long_conversation_can_be_one_row(spark):
+    # Made-up chat of 600 turns.
+    turns = spark.createDataFrame([(1, t, "user", f"t{t}") for t in range(600)], "conv_id bigint, turn bigint, role string, text string")
+    assert chat.render_chats(turns).count() == 2
+    assert [r.text.count("<|im_start|>") for r in chat.render_chats(turns, part_turns=1000).collect()] == [600]
