@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storepulse.llm.common import stored
+from storepulse.llm.common import likely_among, stored
 from storepulse.llm.fuzzy_groups import connected
 
 BINS = 512
@@ -173,7 +173,8 @@ def similar_text_groups(docs: DataFrame, shingle_words: int = 5, percent: int =
     leaders = bands.groupBy("key").agg(F.min("node").alias("leader"), F.count("*").alias("members")).where("members > 1")
     near = bands.join(leaders, "key").where("node != leader").select(F.col("node").alias("a"), F.col("leader").alias("b"))
     candidates = connected(near.distinct())
-    members = candidates.join(rows.select("row", "text", "n"), F.col("node") == F.col("row")).select("root", "node", "n", "text")
+    texts = likely_among(rows.select("row", "text", "n"), "row", candidates, "node")
+    members = candidates.join(texts, F.col("node") == F.col("row")).select("root", "node", "n", "text")
     links = stored(_verified(members, shingle_words, percent), "similar-pairs")
     roots = connected(links)
     rooted = stored(sets.join(roots, "node", "left").select("digest", "first", F.coalesce("root", "node").alias("root")), "similar-roots")

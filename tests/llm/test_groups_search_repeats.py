@@ -17,6 +17,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from storepulse.llm import ngram_scores, ranked_search, repeats, similar_groups
+from storepulse.llm.common import likely_among
 
 DOCS = "doc_id bigint, text string"
 TERM = re.compile(ranked_search.TERM)
@@ -212,3 +213,12 @@ def test_packed_codes_and_counts_come_back():
         for usual in (0, 1):
             counts = np.maximum(usual, rng.integers(-500, 500, n))
             assert (ngram_scores.unpack_counts(*ngram_scores.pack_counts(counts, usual), n, usual) == counts).all()
+
+
+def test_likely_among_keeps_every_key_and_few_others(spark):
+    rows = spark.range(0, 200_000).withColumn("text", F.lit("x"))
+    keys = spark.range(0, 200_000, 7).select(F.col("id").alias("node"))
+    kept = {r.id for r in likely_among(rows, "id", keys, "node").select("id").collect()}
+    wanted = set(range(0, 200_000, 7))
+    assert wanted <= kept and len(kept - wanted) < 1000
+    assert likely_among(rows, "id", keys.limit(0), "node").isEmpty()
