@@ -114,6 +114,15 @@ def test_windows_shuffle_panes_by_block(spark, small):
     assert text.count("Exchange") == 2 and "block" in text
 
 
+def _joins(df) -> list[str]:
+    return [line for line in plan_text(df).splitlines() if "Join" in line or "BroadcastExchange" in line]
+
+
+def test_alerts_take_their_actions_without_a_join(spark, small):
+    # A joined side with 60 rows per alert looks small to the planner, which then sends it to the driver.
+    assert _joins(alerts.coupon_alert_rule(spark, small)) == []
+
+
 def test_change_log_filters_reach_the_scan(spark, small):
     from storepulse.plans import cdc
 
