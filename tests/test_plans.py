@@ -114,6 +114,11 @@ def test_windows_shuffle_panes_by_block(spark, small):
     assert text.count("Exchange") == 2 and "block" in text
 
 
+def test_windows_are_counted_without_aggregating_their_copies(spark, small):
+    grouped = [line for line in plan_text(alerts.sliding_window(spark, small)).splitlines() if "Aggregate" in line]
+    assert grouped and not any("start_pane" in line for line in grouped)
+
+
 def _joins(df) -> list[str]:
     return [line for line in plan_text(df).splitlines() if "Join" in line or "BroadcastExchange" in line]
 
