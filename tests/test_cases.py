@@ -82,6 +82,16 @@ def test_alert_windows_and_throttle(spark):
     assert kept == [1075, 1100]
 
 
+def test_only_the_last_of_equal_windows_is_throttled(spark):
+    # Made-up claims by a device whose clock is near zero, where minute 0 has windows on both sides.
+    rows = [{**action("m1", f"u{i}", "coupon", 0, i), "ts": ts} for i, ts in enumerate((-290_000, -280_000, -270_000, -100_000))]
+    acts = alerts.actions(spark, write_tables(spark, {"action_log": rows}))
+    every, last = alerts.window_alerts(acts), alerts.window_alerts(acts, last_only=True)
+    assert last.count() < every.count() / 4
+    kept = sorted(alerts.throttle_per_minute(every).collect())
+    assert sorted(alerts.throttle_per_minute(last).collect()) == kept and len({r.minute for r in kept}) == len(kept) > 1
+
+
 def test_no_alert_without_three_accounts_or_across_a_half_open_window(spark):
     two = _claims(("a", "coupon", 1000, None), ("b", "coupon", 1010, None), ("a", "coupon", 1020, None))
     null_uid = _claims(("a", "coupon", 1000, None), ("b", "coupon", 1010, None), (None, "coupon", 1020, None))

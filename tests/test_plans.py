@@ -123,9 +123,10 @@ def _joins(df) -> list[str]:
     return [line for line in plan_text(df).splitlines() if "Join" in line or "BroadcastExchange" in line]
 
 
-def test_alerts_take_their_actions_without_a_join(spark, small):
+@pytest.mark.parametrize("fn", [alerts.coupon_alert_rule, alerts.alert_per_minute], ids=lambda f: f.__name__)
+def test_alerts_are_found_without_a_join(spark, small, fn):
     # A joined side with 60 rows per alert looks small to the planner, which then sends it to the driver.
-    assert _joins(alerts.coupon_alert_rule(spark, small)) == []
+    assert _joins(fn(spark, small)) == []
 
 
 def test_change_log_filters_reach_the_scan(spark, small):
