@@ -123,7 +123,7 @@ def _joins(df) -> list[str]:
     return [line for line in plan_text(df).splitlines() if "Join" in line or "BroadcastExchange" in line]
 
 
-@pytest.mark.parametrize("fn", [alerts.coupon_alert_rule, alerts.alert_per_minute, alerts.coupon_alert_counts], ids=lambda f: f.__name__)
+@pytest.mark.parametrize("fn", [alerts.coupon_alert_rule, alerts.alert_per_minute, alerts.coupon_alert_counts, alerts.alert_keys], ids=lambda f: f.__name__)
 def test_alerts_are_found_without_a_join(spark, small, fn):
     # A joined side with 60 rows per alert looks small to the planner, which then sends it to the driver.
     assert _joins(fn(spark, small)) == []
