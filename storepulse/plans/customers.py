@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from storepulse.functions import is_valid_datetime_text
 from storepulse.plans.activity import launches
-from storepulse.plans.alerts import CLICK, _alerts_sql, actions, alert_windows, throttle_per_minute
+from storepulse.plans.alerts import CLICK, _alerts_sql, actions, alerted_accounts
 from storepulse.plans.revenue import latest_orders, valid_orders
 from storepulse.plans.sales import latest_lines
 from storepulse.sources import read_table
@@ -60,7 +60,7 @@ def product_conversion(spark: SparkSession, root: str) -> DataFrame:
 
 def alerted_account_orders(spark: SparkSession, root: str) -> DataFrame:
     """Accounts named in coupon alerts, with the orders they placed from their first alert on."""
-    alerts = throttle_per_minute(alert_windows(actions(spark, root)))
+    alerts = alerted_accounts(actions(spark, root))
     accounts = alerts.select("mid", "ts", F.explode("uids").alias("uid")).groupBy("uid").agg(
         F.count_distinct("mid").alias("devices"), F.count("*").alias("alerts"), F.min("ts").alias("first_alert")
     )

@@ -129,6 +129,13 @@ def test_alerts_are_found_without_a_join(spark, small, fn):
     assert _joins(fn(spark, small)) == []
 
 
+def test_alerted_accounts_are_joined_with_orders_only(spark, small):
+    from storepulse.plans import customers
+
+    joins = [line for line in _joins(customers.alerted_account_orders(spark, small)) if "Join" in line]
+    assert len(joins) == 1 and "user_id" in joins[0]
+
+
 def test_change_log_filters_reach_the_scan(spark, small):
     from storepulse.plans import cdc
 
