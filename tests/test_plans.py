@@ -129,6 +129,13 @@ def test_alerts_are_found_without_a_join(spark, small, fn):
     assert _joins(fn(spark, small)) == []
 
 
+def test_stored_alerts_are_found_without_a_join(spark, small, monkeypatch):
+    stored = []
+    monkeypatch.setattr(alerts, "store_alerts", lambda found, out, store=alerts.store_alerts: (stored.append(found), store(found, out)))
+    assert alerts.alert_history(spark, small).count() == stored[0].count() > 0
+    assert _joins(stored[0]) == []
+
+
 def test_alerted_accounts_are_joined_with_orders_only(spark, small):
     from storepulse.plans import customers
 
