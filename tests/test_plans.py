@@ -136,6 +136,18 @@ def test_stored_alerts_are_found_without_a_join(spark, small, monkeypatch):
     assert _joins(stored[0]) == []
 
 
+def test_a_span_of_alerts_is_judged_without_a_join(spark, small):
+    from tests.conftest import assert_same_rows, rows_of_spark
+
+    acts = alerts.actions(spark, small)
+    ends = sorted(r.ts for r in alerts.window_alerts(acts).select("ts").distinct().collect())
+    after, until = ends[len(ends) // 4], ends[len(ends) // 2]
+    span = alerts.throttled_alerts(acts, after, until)
+    every = alerts.window_alerts(acts).where(f"ts > {after} AND ts <= {until}")
+    assert _joins(span) == [] and span.count() > 0
+    assert_same_rows(rows_of_spark(span.select("mid", "minute", "ts")), rows_of_spark(alerts.throttle_per_minute(every).select("mid", "minute", "ts")))
+
+
 def test_alerted_accounts_are_joined_with_orders_only(spark, small):
     from storepulse.plans import customers
 
