@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from storepulse.operators import panes
 from storepulse.plans import activity, alerts, reports, revenue, sales, search
 
 
@@ -136,6 +137,19 @@ def test_stored_alerts_are_found_without_a_join(spark, small, monkeypatch):
     assert _joins(stored[0]) == []
 
 
+def test_tasks_that_group_actions_grow_in_number_not_in_size(spark, small, monkeypatch):
+    from tests.conftest import assert_same_rows, rows_of_spark
+
+    acts = alerts.actions(spark, small)
+    expected = rows_of_spark(alerts.throttled_alerts(acts))
+    monkeypatch.setattr(panes, "ROWS_PER_TASK", 50)
+    found = alerts.throttled_alerts(acts)
+    tasks = -(-acts.where("evid IS NOT NULL").count() // 50)
+    # Spark merges the partitions of other shuffles by their packed size.
+    assert any("block" in line and f", {tasks}), REPARTITION_BY_NUM" in line for line in plan_text(found).splitlines())
+    assert_same_rows(rows_of_spark(found), expected)
+
+
 def test_a_span_of_alerts_is_judged_without_a_join(spark, small):
     from tests.conftest import assert_same_rows, rows_of_spark
 
