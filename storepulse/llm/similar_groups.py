@@ -155,6 +155,18 @@ def _verified(members: DataFrame, shingle_words: int, percent: int) -> DataFrame
     return pairs.groupBy("root", "i", "j").applyInArrow(compare, "a bigint, b bigint")
 
 
+def _smallest_first(near: DataFrame) -> DataFrame:
+    """Links (a, b) that connect the same nodes as ``near``, about one for each node.
+
+    A node and all that it is linked with are linked with the smallest of them.  In a
+    large group these are the same few nodes for everyone, so nearly all links coincide.
+    There is one link for a band at most, so a node's links fit an array.
+    """
+    around = near.groupBy("a").agg(F.collect_set("b").alias("others")).select(F.array_append("others", F.col("a")).alias("nodes"))
+    pairs = around.select(F.explode("nodes").alias("a"), F.array_min("nodes").alias("b"))
+    return pairs.where("a != b").distinct()
+
+
 def similar_text_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """doc_id, n_shingles and component_id, one row per input row.
 
@@ -172,7 +184,7 @@ def similar_text_groups(docs: DataFrame, shingle_words: int = 5, percent: int =
     bands = sets.select("node", F.explode("keys").alias("key"))
     leaders = bands.groupBy("key").agg(F.min("node").alias("leader"), F.count("*").alias("members")).where("members > 1")
     near = bands.join(leaders, "key").where("node != leader").select(F.col("node").alias("a"), F.col("leader").alias("b"))
-    candidates = connected(near.distinct())
+    candidates = connected(_smallest_first(near))
     texts = likely_among(rows.select("row", "text", "n"), "row", candidates, "node")
     members = candidates.join(texts, F.col("node") == F.col("row")).select("root", "node", "n", "text")
     links = stored(_verified(members, shingle_words, percent), "similar-pairs")

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from storepulse.llm import ngram_scores, ranked_search, repeats, similar_groups
 from storepulse.llm.common import likely_among
+from storepulse.llm.fuzzy_groups import connected
 
 DOCS = "doc_id bigint, text string"
 TERM = re.compile(ranked_search.TERM)
@@ -82,6 +83,15 @@ def test_similar_groups_of_null_and_repeated_ids(spark):
     assert similar_groups.similar_text_groups(spark.createDataFrame([], DOCS)).collect() == []
 
 
+def test_a_large_group_has_about_one_link_for_each_text(spark):
+    rng = random.Random(3)
+    near = {(a, leader) for a in range(20, 1000) for leader in rng.sample(range(20), 12)} | {(2001, 2000), (2002, 2001)}
+    kept = similar_groups._smallest_first(spark.createDataFrame(sorted(near), "a bigint, b bigint"))
+    assert kept.count() < 1200 < len(near)
+    roots = {r.node: r.root for r in connected(kept).collect()}
+    assert roots == {**dict.fromkeys(range(1000), 0), **dict.fromkeys(range(2000, 2003), 2000)}
+
+
 def test_sketches_fill_every_place_and_estimate_similarity():
     rng = np.random.default_rng(4)
     for size in (1, 2, 40, 700, 20_000):
