@@ -29,7 +29,7 @@ BATCH_BYTES = 16 << 20
 #: Bits of an n-gram's code.  Among ten billion n-grams, one in seven million shares its code with another.
 CODE_BITS = 56
 _STEP = np.uint64(0x9E3779B97F4A7C15)
-#: Stands for any word, so its count is the corpus length.
+#: Stands for any word, so its count is the corpus length.  The smallest code, so it sorts first.
 _ANY = np.zeros(1, np.uint64)
 
 
@@ -43,15 +43,26 @@ def gram_codes(text: str, order: int) -> list[np.ndarray]:
     return [c >> np.uint64(64 - CODE_BITS) for c in codes]
 
 
-def _distinct(texts: Iterable[str | None], order: int) -> tuple[np.ndarray, np.ndarray, list[list[np.ndarray]]]:
-    """Sorted distinct codes, their counts, and each text's own codes."""
+def all_codes(texts: Iterable[str | None], order: int) -> tuple[np.ndarray, list[int]]:
+    """Code 0 for any word, then the codes of each text, order after order; and each text's number of words."""
     grams = [gram_codes(t or "", order) for t in texts]
-    every = np.concatenate([_ANY, *(c for codes in grams for c in codes)])
-    every.sort()
-    starts = np.flatnonzero(np.append(True, every[1:] != every[:-1]))
-    codes, counts = every[starts], np.diff(starts, append=len(every))
-    counts[np.searchsorted(codes, _ANY)] += sum(len(codes[0]) for codes in grams) - 1
-    return codes, counts, grams
+    return np.concatenate([_ANY, *(c for codes in grams for c in codes)]), [len(codes[0]) for codes in grams]
+
+
+def run_starts(codes: np.ndarray) -> np.ndarray:
+    """Where each distinct code begins among sorted ones."""
+    return np.flatnonzero(np.append(True, codes[1:] != codes[:-1]))
+
+
+def in_places(places: np.ndarray, values: np.ndarray, times: np.ndarray) -> np.ndarray:
+    """Values of the sorted distinct codes, one for each code in the order before sorting.
+
+    ``places`` is the order that sorted the codes.  Each value is written to its places at once,
+    since looking up each code among millions would take most of the time.
+    """
+    found = np.empty(len(places), values.dtype)
+    found[places] = np.repeat(values, times)
+    return found
 
 
 def pack_codes(codes: np.ndarray) -> bytes:
@@ -117,10 +128,14 @@ def score_documents(docs: DataFrame, order: int = 2, backoff: float = 0.4, min_c
     packed = [("n", pa.int64()), ("counts", pa.binary()), ("large", pa.list_(pa.int64()))]
 
     def send(rows: pa.Table) -> pa.Table:
-        codes, counts, _ = _distinct(rows["text"].to_pylist(), order)
-        parts, starts = np.unique(codes >> np.uint64(CODE_BITS - bits), return_index=True)
+        every, n_words = all_codes(rows["text"].to_pylist(), order)
+        every.sort()
+        starts = run_starts(every)
+        codes, counts = every[starts], np.diff(starts, append=len(every))
+        counts[0] += sum(n_words) - 1
+        parts, first = np.unique(codes >> np.uint64(CODE_BITS - bits), return_index=True)
         number, sent = rows["batch"][0].as_py(), []
-        for part, own, times in zip(parts.tolist(), np.split(codes, starts[1:]), np.split(counts, starts[1:])):
+        for part, own, times in zip(parts.tolist(), np.split(codes, first[1:]), np.split(counts, first[1:])):
             small, large = pack_counts(times, 1)
             sent.append({"part": part, "batch": number, "n": len(own), "codes": pack_codes(own), "counts": small, "large": large})
         return pa.Table.from_pylist(sent, pa.schema([("part", pa.int64()), ("batch", pa.int64()), ("codes", pa.binary()), *packed]))
@@ -138,15 +153,19 @@ def score_documents(docs: DataFrame, order: int = 2, backoff: float = 0.4, min_c
         return pa.Table.from_pylist(answers, pa.schema([("part", pa.int64()), ("batch", pa.int64()), *packed]))
 
     def score(rows: pa.Table, answers: pa.Table) -> pa.Table:
-        codes, totals, grams = _distinct(rows["text"].to_pylist(), order)
+        every, n_words = all_codes(rows["text"].to_pylist(), order)
+        places = every.argsort()
+        times = np.diff(run_starts(every[places]), append=len(every))
         answers = answers.sort_by("part")
-        totals += np.concatenate([unpack_counts(c, large, n, 0) for n, c, large in zip(*(answers[c].to_pylist() for c in ("n", "counts", "large")))])
-        corpus, scores = int(totals[np.searchsorted(codes, _ANY)[0]]), []
-        for own in grams:
-            found = [totals[np.searchsorted(codes, c)] for c in own]
-            scores.append(score_words(found, corpus, backoff, min_count) / len(own[0]) if len(own[0]) else None)
-        n_words = pa.array([len(own[0]) for own in grams], pa.int64())
-        return pa.table([rows["doc_id"], n_words, pa.array(scores, pa.float64())], names=["doc_id", "n_words", "score"])
+        totals = times + np.concatenate([unpack_counts(c, large, n, 0) for n, c, large in zip(*(answers[c].to_pylist() for c in ("n", "counts", "large")))])
+        totals[0] += sum(n_words) - 1
+        corpus, found, at, scores = int(totals[0]), in_places(places, totals, times), 1, []
+        for n in n_words:
+            ends = at + np.cumsum([max(0, n - k) for k in range(order)])
+            own = np.split(found[at : ends[-1]], ends[:-1] - at)
+            scores.append(score_words(own, corpus, backoff, min_count) / n if n else None)
+            at = ends[-1]
+        return pa.table([rows["doc_id"], pa.array(n_words, pa.int64()), pa.array(scores, pa.float64())], names=["doc_id", "n_words", "score"])
 
     sent = dealt.groupBy("batch").applyInArrow(send, "part bigint, batch bigint, codes binary, n bigint, counts binary, large array<bigint>")
     answers = sent.groupBy("part").applyInArrow(add_up, "part bigint, batch bigint, n bigint, counts binary, large array<bigint>")

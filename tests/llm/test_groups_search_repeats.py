@@ -225,6 +225,16 @@ def test_packed_codes_and_counts_come_back():
             assert (ngram_scores.unpack_counts(*ngram_scores.pack_counts(counts, usual), n, usual) == counts).all()
 
 
+def test_totals_return_to_the_places_of_their_ngrams():
+    codes, n_words = ngram_scores.all_codes(["a b a b", None, "b", "a b"], 2)
+    places = codes.argsort()
+    starts = ngram_scores.run_starts(codes[places])
+    times = np.diff(starts, append=len(codes))
+    assert n_words == [4, 0, 1, 2]
+    # Any word; then a b a b, ab ba ab; b; a b, ab.
+    assert ngram_scores.in_places(places, times, times).tolist() == [1, 3, 4, 3, 4, 3, 1, 3, 4, 3, 4, 3]
+
+
 def test_likely_among_keeps_every_key_and_few_others(spark):
     rows = spark.range(0, 200_000).withColumn("text", F.lit("x"))
     keys = spark.range(0, 200_000, 7).select(F.col("id").alias("node"))
