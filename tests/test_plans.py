@@ -150,6 +150,13 @@ def test_tasks_that_group_actions_grow_in_number_not_in_size(spark, small, monke
     assert_same_rows(rows_of_spark(found), expected)
 
 
+def test_an_hour_of_blocks_is_shuffled_together(spark):
+    rows = spark.range(-1000, 3000).selectExpr("'d' AS mid", "id AS pane")
+    dealt = panes.to_blocks(rows, 10**6).selectExpr("pane", "block", "spark_partition_id() AS task").collect()
+    assert sorted((r.pane, r.block) for r in dealt) == [(p, b) for p in range(-1000, 3000) for b in (p // 60 - 1, p // 60)]
+    assert len({(r.block // 12, r.task) for r in dealt}) == len({r.block // 12 for r in dealt}) > 1
+
+
 def test_a_span_of_alerts_is_judged_without_a_join(spark, small):
     from tests.conftest import assert_same_rows, rows_of_spark
 
